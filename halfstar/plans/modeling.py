@@ -18,6 +18,7 @@ from halfstar.operators.ranking import top_with_ties
 from halfstar.operators.split import holdout_flags
 from halfstar.plans.context import FINAL_PENALTY, RATING_COLUMNS, Analysis
 from halfstar.sources.storage import workspace, write_complete
+from halfstar.sources.versions import append_version, newest_version
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,19 +176,12 @@ def save_model(model: EffectModel, path: str) -> str:
     """Write the model -- penalty, mean and effect tables -- as a new version of
     the table at ``path``. Readers take the newest complete version, so the
     previous model is replaced only once this write has committed."""
-    import time
-
-    version = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
-    rows = model.effect_rows().withColumn("penalty", F.lit(model.penalty))
-    rows.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
-    return version
+    return append_version(model.effect_rows().withColumn("penalty", F.lit(model.penalty)), path)
 
 
 def load_model_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Effect rows of the newest complete model version at ``path``."""
-    df = spark.read.parquet(path)
-    newest = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == F.lit(newest)).drop("version")
+    """Effect rows (factor, level, effect, n, penalty) of the newest model at ``path``."""
+    return newest_version(spark, path)
 
 
 def fit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,3 +339,20 @@ def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(9).alias("step"), F.lit("Final validation").alias("method"), "rmse", "score"
     )
     return board.unionByName(final)
+
+
+def predict_with_fallback(model: EffectModel, df: DataFrame) -> DataFrame:
+    """Clamped predictions that are never null: an effect whose level is absent
+    from the fit contributes nothing instead of voiding the prediction."""
+    with_e = model.with_effects(df)
+    expr = F.lit(model.mean)
+    for t in model.tables:
+        expr = expr + F.coalesce(F.col("e_" + t.factor.name), F.lit(0.0))
+    return with_e.withColumn("prediction", clamp(expr))
+
+
+def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A prediction in [0.5, 5] for every validation row, fit on development alone."""
+    a = Analysis(spark, data_dir)
+    scored = predict_with_fallback(a.final_model(FINAL_PENALTY), a.validation_features)
+    return scored.select("user_id", "item_id", "rated_at", "rating", "prediction")
