@@ -220,7 +220,7 @@ def coverage_flags(held: DataFrame, kept: DataFrame, keys: tuple[str, ...] = ("i
     """Add ``<key>_known`` to each held-out row: whether its key occurs in ``kept``."""
     out = held
     for key in keys:
-        known = kept.select(key).distinct().withColumn(f"{key}_known", F.lit(True))
-        out = out.join(known, out[key].eqNullSafe(known[key]), "left").drop(known[key])
+        known = kept.select(F.col(key).alias("_known_key")).distinct().withColumn(f"{key}_known", F.lit(True))
+        out = out.join(known, out[key].eqNullSafe(known["_known_key"]), "left").drop("_known_key")
         out = out.withColumn(f"{key}_known", F.coalesce(F.col(f"{key}_known"), F.lit(False)))
     return out
