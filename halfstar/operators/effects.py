@@ -214,23 +214,22 @@ class SweepModel:
     tables: tuple[EffectTable, ...]
 
     def predictions(self, df: DataFrame, prefix: str = "p") -> DataFrame:
-        """``df`` with one prediction column ``<prefix><i>`` per penalty."""
+        """``df`` with one prediction column ``<prefix><i>`` per penalty.
+
+        Each table's effects are folded into the running predictions as soon as
+        it is joined, so a row never carries more than two sets of columns; the
+        plan stays under the field limit of whole-stage code generation.
+        """
         width = len(self.penalties)
-        out = df
-        names = []
-        for j, t in enumerate(self.tables):
-            side = t.df.select("_k", *[F.col(f"e{i}").alias(f"_e{j}_{i}") for i in range(width)])
+        keep = list(df.columns)
+        out = df.select(*keep, *[F.lit(self.mean).alias(f"{prefix}{i}") for i in range(width)])
+        for t in self.tables:
+            side = t.df.select("_k", *[F.col(f"e{i}").alias(f"_e{i}") for i in range(width)])
             if t.broadcast:
                 side = F.broadcast(side)
-            out = out.join(side, out[t.factor.column].eqNullSafe(side["_k"]), "left").drop("_k")
-            names.append(j)
-        preds = []
-        for i in range(width):
-            expr = F.lit(self.mean)
-            for j in names:
-                expr = expr + F.col(f"_e{j}_{i}")
-            preds.append(expr.alias(f"{prefix}{i}"))
-        return out.select(*df.columns, *preds)
+            joined = out.join(side, out[t.factor.column].eqNullSafe(side["_k"]), "left")
+            out = joined.select(*keep, *[(F.col(f"{prefix}{i}") + F.col(f"_e{i}")).alias(f"{prefix}{i}") for i in range(width)])
+        return out
 
 
 def fit_effect_grid(

@@ -19,7 +19,7 @@ from halfstar.operators.effects import FACTORS, EffectModel, FitStats, fit_effec
 from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep
 from halfstar.operators.split import coverage_flags, holdout_flags
 from halfstar.sources import tables
-from halfstar.sources.storage import cached, checkpointed
+from halfstar.sources.storage import cached, checkpointed, spread
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
 OUTER = (0.1, 1)
@@ -108,7 +108,7 @@ class Analysis:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return enrich(self.ratings, self.movies)
+        return spread(enrich(self.ratings, self.movies))
 
     @cached_property
     def outer(self) -> DataFrame:

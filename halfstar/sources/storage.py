@@ -69,3 +69,16 @@ def cached(df: DataFrame) -> DataFrame:
     """Keep a small, often reused result in memory and disk once first computed. Its
     lineage stays, so a lost executor's blocks are recomputed rather than lost."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give row-heavy work at least one partition per core.
+
+    A large table already scans into many more splits than there are cores, and
+    is returned as it is. A table stored in a few large row groups scans into a
+    few tasks; it is repartitioned so hashing and parsing use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
