@@ -213,6 +213,16 @@ class SweepModel:
     penalties: tuple[float, ...]
     tables: tuple[EffectTable, ...]
 
+    def model_at(self, penalty: float) -> EffectModel:
+        """The model at one penalty of the grid; it equals a separate fit at that penalty."""
+        i = self.penalties.index(float(penalty))
+        tables = []
+        for t in self.tables:
+            narrow = t.df.select("_k", F.col(f"e{i}").alias("effect"), "n")
+            fits = t.rows * _row_bytes(t.df.schema["_k"].dataType, 1) <= BROADCAST_BYTES
+            tables.append(EffectTable(t.factor, narrow, t.rows, fits))
+        return EffectModel(self.mean, float(penalty), tuple(tables), tuple(t.factor for t in self.tables))
+
     def predictions(self, df: DataFrame, prefix: str = "p") -> DataFrame:
         """``df`` with one prediction column ``<prefix><i>`` per penalty.
 

@@ -154,3 +154,67 @@ def exact_quantiles(
         hi_v = values[math.ceil(p)]
         out.append(lo_v + (p - math.floor(p)) * (hi_v - lo_v))
     return out, info
+
+
+def exact_quantiles_many(
+    df: DataFrame,
+    columns: Sequence[str],
+    fractions: Sequence[float],
+    max_values: int = MAX_COLLECTED_VALUES,
+    buckets: int = BUCKETS,
+) -> dict[str, tuple[list[float | None], dict]]:
+    """``exact_quantiles`` for several columns with shared passes.
+
+    One aggregation gathers every column's statistics; one more counts values of
+    all columns with few distinct values together. Only columns with many
+    distinct values need the bucket search, column by column.
+    """
+    aggs = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggs += [
+            F.count(x).alias(f"n{i}"),
+            F.min(x).alias(f"lo{i}"),
+            F.max(x).alias(f"hi{i}"),
+            F.avg(x).alias(f"m{i}"),
+            F.approx_count_distinct(x).alias(f"d{i}"),
+        ]
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), *aggs).first()
+    out: dict[str, tuple[list[float | None], dict]] = {}
+    small = []
+    for i, c in enumerate(columns):
+        info = {
+            "n": stats[f"n{i}"],
+            "n_null": stats["rows"] - stats[f"n{i}"],
+            "min": stats[f"lo{i}"],
+            "max": stats[f"hi{i}"],
+            "mean": stats[f"m{i}"],
+        }
+        if info["n"] == 0:
+            out[c] = ([None for _ in fractions], info)
+        elif stats[f"d{i}"] <= max_values:
+            small.append((i, c, info))
+        else:
+            x = df.select(F.col(c).cast("double").alias("x")).where(F.col("x").isNotNull())
+            positions = [1 + (info["n"] - 1) * f for f in fractions]
+            ranks = sorted({math.floor(p) for p in positions} | {math.ceil(p) for p in positions})
+            values = _select_ranks(x, ranks, info["min"], info["max"], 0, stats[f"d{i}"], max_values, buckets)
+            out[c] = (
+                [values[math.floor(p)] + (p - math.floor(p)) * (values[math.ceil(p)] - values[math.floor(p)]) for p in positions],
+                info,
+            )
+    if small:
+        pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("x")) for i, c, _ in small]))
+        counts: dict[int, list[tuple[float, int]]] = {i: [] for i, _, _ in small}
+        rows = (
+            df.select(pairs.alias("p"))
+            .where(F.col("p.x").isNotNull())
+            .groupBy(F.col("p.i").alias("i"), F.col("p.x").alias("x"))
+            .count()
+            .collect()
+        )
+        for r in rows:
+            counts[r["i"]].append((r["x"], r["count"]))
+        for i, c, info in small:
+            out[c] = (quantiles_from_counts(sorted(counts[i]), fractions), info)
+    return out

@@ -83,7 +83,9 @@ def holdout_flags(
     """
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must lie in [0, 1]")
-    keyed = df.withColumn("_h", row_hash(seed, hash_columns))
+    # A caller that reads the rows several times may hash them once beforehand
+    # into ``_h`` (with the same seed and columns).
+    keyed = df if "_h" in df.columns else df.withColumn("_h", row_hash(seed, hash_columns))
     first = F.substring("_h", 1, FIRST_PREFIX)
     # One pass counts rows per (rating value, hash prefix): enough for the exact
     # quartiles and for every stratum's prefix counts when ratings take few values.

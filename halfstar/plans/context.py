@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalog import enrich, with_features
-from halfstar.operators.effects import FACTORS, EffectModel, FitStats, fit_effects, fit_stats
-from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep
-from halfstar.operators.split import coverage_flags, holdout_flags
+from halfstar.operators.effects import FACTORS, EffectModel, FitStats, SweepModel, fit_effect_grid, fit_effects, fit_stats
+from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep_curve
+from halfstar.operators.split import coverage_flags, holdout_flags, row_hash
 from halfstar.sources import tables
 from halfstar.sources.storage import cached, checkpointed, spread
 
@@ -48,15 +48,25 @@ def label_outer(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(flagged: DataFrame, label) -> DataFrame:
-    """Write ``label(flagged)`` once. The flagged rows are read by several branches
-    (kept keys, held rows, kept rows), so they are cached for the write and
-    released after it."""
-    flagged = cached(flagged)
+def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str | None = None) -> DataFrame:
+    """Flag ``rows`` with the holdout H(fraction, seed), label them with ``label``
+    and materialize the result once: written to ``path`` (partitioned by split)
+    when given, else checkpointed.
+
+    The holdout reads the rows three times (counts, boundary, flags) and the
+    labelling reads the flags three times (kept keys, held rows, kept rows), so
+    the rows are hashed once into a cached frame that is released after the
+    write.
+    """
+    keyed = cached(rows.withColumn("_h", row_hash(seed)))
     try:
-        return checkpointed(label(flagged))
+        labelled = label(holdout_flags(keyed, fraction, seed))
+        if path is None:
+            return checkpointed(labelled)
+        labelled.write.mode("overwrite").partitionBy("split").parquet(path)
+        return rows.sparkSession.read.parquet(path).select(*RATING_COLUMNS, "split")
     finally:
-        flagged.unpersist()
+        keyed.unpersist()
 
 
 def uncovered_rows(joined: DataFrame, fraction: float = OUTER[0], seed: int = OUTER[1]) -> DataFrame:
@@ -91,12 +101,14 @@ class Analysis:
     """Lazily built data sets and models of one analysis run."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, ratings: DataFrame | None = None,
-                 movies: DataFrame | None = None, outer: DataFrame | None = None):
+                 movies: DataFrame | None = None, outer: DataFrame | None = None,
+                 snapshot: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self._ratings = ratings
         self._movies = movies
         self._outer = outer
+        self._snapshot = snapshot
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -108,14 +120,15 @@ class Analysis:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return spread(enrich(self.ratings, self.movies))
+        return enrich(self.ratings, self.movies)
 
     @cached_property
     def outer(self) -> DataFrame:
-        """Joined ratings with split 'development' or 'validation' (checkpointed)."""
+        """Joined ratings with split 'development' or 'validation', written once:
+        to the snapshot folder when one is given, else checkpointed."""
         if self._outer is not None:
             return self._outer
-        return _labelled(holdout_flags(self.joined.select(*RATING_COLUMNS), *OUTER), label_outer)
+        return labelled_split(self.joined.select(*RATING_COLUMNS), *OUTER, label_outer, self._snapshot)
 
     @cached_property
     def development(self) -> DataFrame:
@@ -128,7 +141,7 @@ class Analysis:
     @cached_property
     def inner(self) -> DataFrame:
         """Development rows with split 'train' or 'test' (checkpointed)."""
-        return _labelled(holdout_flags(self.development.select(*RATING_COLUMNS), *INNER), label_inner)
+        return labelled_split(self.development.select(*RATING_COLUMNS), *INNER, label_inner)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -154,14 +167,22 @@ class Analysis:
     def development_stats(self) -> FitStats:
         return fit_stats(self.development_features, [f.column for f in FACTORS])
 
+    @cached_property
+    def grid(self) -> SweepModel:
+        """Effects fit on train at every penalty of the tuning grid at once."""
+        return fit_effect_grid(self.train, PENALTY_GRID, FACTORS, stats=self.train_stats)
+
     @cached_property
     def ladder_model(self) -> EffectModel:
+        """Effects at penalty 0: read from the grid when it exists, else fit alone."""
+        if "grid" in self.__dict__:
+            return self.grid.model_at(0.0)
         return fit_effects(self.train, FACTORS, 0.0, stats=self.train_stats)
 
     @cached_property
     def curve(self) -> DataFrame:
         """The 41-point penalty curve: position, penalty, rmse."""
-        return checkpointed(sweep(self.train, self.test, PENALTY_GRID, stats=self.train_stats))
+        return checkpointed(sweep_curve(self.grid, self.test))
 
     @cached_property
     def best(self) -> tuple[float | None, float | None]:
@@ -173,7 +194,7 @@ class Analysis:
         penalty = self.best[0]
         if penalty is None:
             raise ValueError("no penalty gives a test RMSE")
-        return fit_effects(self.train, FACTORS, penalty, stats=self.train_stats)
+        return self.grid.model_at(penalty)
 
     def final_model(self, penalty: float = FINAL_PENALTY) -> EffectModel:
         key = ("final", penalty)

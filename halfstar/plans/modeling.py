@@ -51,10 +51,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def prepare_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the validation holdout, save it as a snapshot and return every row with its split."""
-    a = Analysis(spark, data_dir)
     path = workspace(spark, data_dir, "snapshot")
-    write_snapshot(a.outer, path)
-    return read_snapshot(spark, path)
+    return Analysis(spark, data_dir, snapshot=path).outer
 
 
 def uncovered_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +144,11 @@ def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(a: Analysis, curve_path: str | None = None) -> DataFrame:
     """Steps 1-6 (penalty 0 ladder), 7 (best penalty) and 8 (clamped), with score bands."""
+    # The curve comes first: the ladder and the tuned model are then read from the
+    # same grid fit instead of being fit again.
+    curve = a.curve
     if curve_path:
-        a.curve.write.mode("overwrite").parquet(curve_path)
+        curve.write.mode("overwrite").parquet(curve_path)
     steps = ladder(a.ladder_model, a.test).select("step", "method", "rmse")
     scored = _scored(a.regularized_model, a.test)
     tuned = scored.agg(
@@ -331,9 +332,10 @@ def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard and final score starting from the saved development/validation
     snapshot; the split is rebuilt only when no complete snapshot exists."""
     path = workspace(spark, data_dir, "snapshot")
-    if not write_complete(spark, path):
-        write_snapshot(Analysis(spark, data_dir).outer, path)
-    a = Analysis(spark, data_dir, outer=read_snapshot(spark, path))
+    if write_complete(spark, path):
+        a = Analysis(spark, data_dir, outer=read_snapshot(spark, path))
+    else:
+        a = Analysis(spark, data_dir, snapshot=path)
     board = leaderboard(a)
     final = final_validation_frame(a).select(
         F.lit(9).alias("step"), F.lit("Final validation").alias("method"), "rmse", "score"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.catalog import genre_tokens
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles_many
 from halfstar.operators.ranking import ordered_position, top_with_ties
 from halfstar.plans.context import Analysis
 
@@ -33,9 +33,10 @@ def structure(df: DataFrame) -> DataFrame:
 def summary(df: DataFrame, columns=SUMMARY_COLUMNS) -> DataFrame:
     """Per numeric column: min, exact interpolated quartiles, mean, max and missing count."""
     spark = df.sparkSession
+    found = exact_quantiles_many(df, list(columns), [0.25, 0.5, 0.75])
     rows = []
     for c in columns:
-        (q1, q2, q3), info = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        (q1, q2, q3), info = found[c]
         rows.append((c, info["min"], q1, q2, info["mean"], q3, info["max"], info["n_null"]))
     return spark.createDataFrame(
         rows,

@@ -69,7 +69,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ratings")
+    """The rating log, spread over all cores when its files split into fewer tasks."""
+    from halfstar.sources.storage import spread
+
+    return spread(read_table(spark, data_dir, "ratings"))
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,3 +97,16 @@ def test_ordered_position(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), (None, 2), ("c", 5), ("d", 1)], "k string, n bigint")
     got = sorted((r["position"], r["k"]) for r in ordered_position(df, [F.col("n").desc(), F.col("k").asc_nulls_last()], partitions=3).collect())
     assert got == [(1, "c"), (2, "a"), (3, "b"), (4, None), (5, "d")]
+
+
+def test_quantiles_of_several_columns(spark):
+    """Shared passes give the same quartiles as one column at a time, on both paths."""
+    from halfstar.operators.quantiles import exact_quantiles_many
+
+    rows = [(float(i % 7), float((i * 7919) % 10007), None if i % 5 == 0 else i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a double, b double, c bigint")
+    many = exact_quantiles_many(df, ["a", "b", "c"], [0.25, 0.5, 0.75], max_values=50, buckets=16)
+    for c in ("a", "b", "c"):
+        one, info = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        assert many[c][0] == pytest.approx(one)
+        assert many[c][1]["n_null"] == info["n_null"]
