@@ -255,9 +255,8 @@ def fit_effect_grid(
     Each row carries one residual column per penalty, so the row count does not
     grow with the grid; each stage is one ``groupBy`` with one sum per penalty.
     Plain columns (rather than an array and lambdas) keep every step inside
-    generated code. The residual frame is checkpointed after each stage, which
-    keeps these wide plans short. Every point equals a separate fit at that
-    penalty.
+    generated code. The residual frame is written out only after a join that
+    could not be broadcast. Every point equals a separate fit at that penalty.
     """
     penalties = tuple(float(p) for p in penalties)
     if any(p < 0 for p in penalties):
@@ -287,7 +286,9 @@ def fit_effect_grid(
             if table.broadcast:
                 side = F.broadcast(side)
             joined = frame.join(side, frame[factor.column].eqNullSafe(side["_k"]), "left")
-            frame = checkpointed(
-                joined.select(*keys, *[(F.col(f"_r{i}") - F.col(f"_e{i}")).alias(f"_r{i}") for i in range(width)])
-            )
+            frame = joined.select(*keys, *[(F.col(f"_r{i}") - F.col(f"_e{i}")).alias(f"_r{i}") for i in range(width)])
+            if not table.broadcast:
+                # Repeating this shuffle join in every later stage would cost more
+                # than writing the residuals once.
+                frame = checkpointed(frame)
     return SweepModel(float(mean), penalties, tuple(tables))

@@ -122,18 +122,23 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch: about 0.5%, so an
-# estimate stays well within 2% of the exact count.
-DISTINCT_RSD = 0.005
+# Size of the HyperLogLog sketches (log2 of the register count): 2^16 registers
+# give a relative standard error of about 0.4%, so an estimate stays well
+# within 2% of the exact count.
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users and movies of the log from HyperLogLog++ sketches."""
+    """Estimated distinct users and movies of the log from HyperLogLog sketches.
+
+    The sketches are compact binary buffers merged across tasks, so the pass
+    costs about as much as a count, however many distinct values there are.
+    """
     return tables.ratings(spark, data_dir).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("long").alias("n_users"),
-        F.approx_count_distinct("item_id", DISTINCT_RSD).cast("long").alias("n_items"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_LG_K)).cast("long").alias("n_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("item_id", DISTINCT_LG_K)).cast("long").alias("n_items"),
     )
 
 

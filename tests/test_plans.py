@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from halfstar.plans import modeling, profiling, ratings_log
 from halfstar.plans.context import Analysis
 
@@ -54,3 +56,30 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double,rated_at:bigint>" in text
     text = plan_text(profiling.rating_range(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in text
+
+
+def test_approximate_summaries_are_within_their_bounds(spark):
+    import os
+
+    from halfstar.sources import tables
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    r = tables.ratings(spark, data)
+    exact = r.agg(F.count_distinct("user_id").alias("u"), F.count_distinct("item_id").alias("i"), F.count("*").alias("n")).first()
+    approx = ratings_log.approx_distinct_counts(spark, data).first()
+    assert abs(approx["n_users"] - exact["u"]) <= 0.02 * exact["u"]
+    assert abs(approx["n_items"] - exact["i"]) <= 0.02 * exact["i"]
+    counts = {row["item_id"]: row["c"] for row in r.groupBy("item_id").agg(F.count("*").alias("c")).collect()}
+    heavy = {row["item_id"]: row["n"] for row in ratings_log.approx_top_movies(spark, data).collect()}
+    n = exact["n"]
+    assert {i for i, c in counts.items() if c >= 0.01 * n} <= set(heavy)
+    assert all(counts[i] >= 0.009 * n and abs(heavy[i] - counts[i]) <= 0.001 * n for i in heavy)
+    times = sorted(x[0] for x in r.select("rated_at").where("rated_at IS NOT NULL").collect())
+    q = ratings_log.approx_rated_at_quartiles(spark, data).first()
+    import bisect
+    import math
+
+    for f, value in zip((0.25, 0.5, 0.75), (q["q1"], q["median"], q["q3"])):
+        target = math.ceil(f * len(times))
+        low, high = bisect.bisect_left(times, value) + 1, bisect.bisect_right(times, value)
+        assert low - 0.005 * len(times) <= target <= high + 0.005 * len(times)
