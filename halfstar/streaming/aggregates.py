@@ -78,7 +78,9 @@ def hourly_feed_stream(spark: SparkSession, ingest_sink: str, result_path: str,
 LATENESS_ALLOWANCE = "1 day"
 
 
-def watermarked_feed_stream(spark: SparkSession, feed_path: str, sink_path: str, checkpoint_path: str) -> None:
+def watermarked_feed_stream(
+    spark: SparkSession, feed_path: str, sink_path: str, checkpoint_path: str, files_per_batch: int | None = None
+) -> None:
     """Hourly counts by rating time with bounded state.
 
     The watermark trails the newest rating time by one day: a message whose
@@ -86,7 +88,7 @@ def watermarked_feed_stream(spark: SparkSession, feed_path: str, sink_path: str,
     row is emitted (appended) once the watermark passes its end, after which
     its state is freed. Retries of a message within the allowance count once.
     """
-    feed = with_rated_at(stream_table(spark, feed_path, RATING_FEED_SCHEMA))
+    feed = with_rated_at(stream_table(spark, feed_path, RATING_FEED_SCHEMA, files_per_batch))
     usable = feed.where(F.col("rating").isNotNull() & F.col("rated_ts").isNotNull())
     counts = (
         usable.withWatermark("rated_ts", LATENESS_ALLOWANCE)

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 from halfstar.sources.storage import is_directory
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files of a table. A table stored as a single file is
-    streamed from its folder, filtered to that file's name."""
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a table, oldest first, optionally a few files
+    per micro-batch. A table stored as a single file is streamed from its
+    folder, filtered to that file's name."""
     reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")

@@ -34,3 +34,14 @@ def test_job_matches_reference_sql(spark, small_dir, duck, name):
     result = job(name)(spark, small_dir)
     expected = duck.execute(reference_sql.QUERIES[name]).fetchall()
     assert_same_rows([tuple(r) for r in result.collect()], expected)
+
+
+def test_validation_predictions_are_whole_and_accurate(spark, small_dir):
+    """Every validation row gets a prediction in [0.5, 5], no worse than the final model."""
+    preds = modeling.predict_validation_ratings(spark, small_dir)
+    rows = preds.collect()
+    final = modeling.final_evaluation(spark, small_dir).first()
+    assert len(rows) == final["n_rows"]
+    assert all(r["prediction"] is not None and 0.5 <= r["prediction"] <= 5 for r in rows)
+    rmse = (sum((r["rating"] - r["prediction"]) ** 2 for r in rows) / len(rows)) ** 0.5
+    assert rmse <= final["rmse"] + 0.005

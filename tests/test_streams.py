@@ -41,3 +41,43 @@ def test_feed_ingest_once_per_message_across_restarts(spark, small_dir):
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW rating_feed AS SELECT * FROM read_parquet('{path}')")
     assert_same_rows([tuple(r) for r in got.collect()], con.execute(INGEST_RATING_FEED).fetchall())
+
+
+def _feed_file(spark, folder, name, rows):
+    import datetime as dt
+
+    schema = "msg_id bigint, received_at timestamp, user_id bigint, item_id bigint, rating double, rated_at_text string"
+    data = [(m, dt.datetime(2015, 7, d, 12, 0, 0), 1, 2, r, t) for m, d, r, t in rows]
+    spark.createDataFrame(data, schema).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def test_watermark_drops_messages_later_than_a_day(spark):
+    """Four arrival-ordered files of made-up messages. The last one brings a
+    message rated on 1 July after ratings of 3 July were seen: it is more than a
+    day late and is dropped. (With a deduplication before the aggregation, a
+    batch filters late rows by the watermark of the batch before it.)"""
+    import glob
+    import os
+    import shutil
+
+    from halfstar.streaming.aggregates import watermarked_feed_stream
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staging = f"{work}/staging"
+    _feed_file(spark, staging, "a", [(1, 1, 4.0, "2015-07-01 10:00:00"), (2, 1, 2.0, "2015-07-01 10:30:00")])
+    _feed_file(spark, staging, "b", [(3, 3, 5.0, "2015-07-03 09:00:00"), (3, 3, 5.0, "2015-07-03 09:00:00")])
+    _feed_file(spark, staging, "c", [(5, 4, 3.0, "2015-07-03 20:00:00")])
+    _feed_file(spark, staging, "d", [(4, 4, 1.0, "2015-07-01 11:00:00")])
+    feed = f"{work}/feed"
+    os.makedirs(feed)
+    for i, name in enumerate("abcd"):
+        source = glob.glob(f"{staging}/{name}/*.parquet")[0]
+        target = f"{feed}/part-{i}.parquet"
+        shutil.copy(source, target)
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    watermarked_feed_stream(spark, feed, f"{work}/out", f"{work}/ck", files_per_batch=1)
+    got = {(r["window_start"].day, r["window_start"].hour): (r["n_messages"], r["mean_rating"])
+           for r in spark.read.parquet(f"{work}/out").collect()}
+    # 1 July 10:00 holds messages 1 and 2 and is closed; message 4 never counts.
+    # The hours of 3 July are still open when the stream stops.
+    assert got == {(1, 10): (2, 3.0)}
