@@ -78,28 +78,38 @@ def _features(name: str, src: str) -> str:
 STAGES = (("item", "item_id"), ("user", "user_id"), ("genres", "genres"), ("year", "release_year"), ("month", "rating_month"))
 
 
-def _effects(fit: str, penalty: str, prefix: str = "e") -> str:
-    """CTEs ``<prefix>_mu`` and ``<prefix>_<factor>`` (k, b, n) fit on ``fit``."""
-    parts = [f"{prefix}_mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {fit})"]
-    for j, (name, key) in enumerate(STAGES):
+def _effects(fit: str, penalty: str, prefix: str = "e", mean: str | None = None,
+             stages=None, fits: dict | None = None, skip: dict | None = None) -> str:
+    """CTEs ``<prefix>_mu`` and ``<prefix>_<factor>`` (k, b, n) fit on ``fit``.
+
+    ``mean`` replaces the fit table's mean; ``fits[name]`` fits one stage on
+    another table; ``skip[name]`` lists earlier factors left out of that
+    stage's residual."""
+    stages = stages or STAGES
+    fits = fits or {}
+    skip = skip or {}
+    mu = mean or f"(SELECT avg(rating) FROM {fit})"
+    parts = [f"{prefix}_mu AS (SELECT {mu} AS mu, (SELECT count(*) FROM {fit}) AS n)"]
+    for j, (name, key) in enumerate(stages):
+        earlier = [(n, k) for n, k in stages[:j] if n not in skip.get(name, ())]
         joins = "".join(
-            f" LEFT JOIN {prefix}_{n} {n[0]}{n[1]} ON t.{k} IS NOT DISTINCT FROM {n[0]}{n[1]}.k"
-            for n, k in STAGES[:j]
+            f" LEFT JOIN {prefix}_{n} {n[0]}{n[1]} ON t.{k} IS NOT DISTINCT FROM {n[0]}{n[1]}.k" for n, k in earlier
         )
-        residual = "t.rating - (SELECT mu FROM " + prefix + "_mu)" + "".join(f" - {n[0]}{n[1]}.b" for n, _ in STAGES[:j])
+        residual = "t.rating - (SELECT mu FROM " + prefix + "_mu)" + "".join(f" - {n[0]}{n[1]}.b" for n, _ in earlier)
         parts.append(
             f"{prefix}_{name} AS (SELECT t.{key} AS k, sum({residual}) / (count(*) + CAST({penalty} AS DOUBLE)) AS b, "
-            f"count(*) AS n FROM {fit} t{joins} GROUP BY t.{key})"
+            f"count(*) AS n FROM {fits.get(name, fit)} t{joins} GROUP BY t.{key})"
         )
     return ",\n".join(parts)
 
 
-def _predict(src: str, prefix: str = "e", upto: int = 5) -> str:
+def _predict(src: str, prefix: str = "e", upto: int = 5, stages=None) -> str:
     """SELECT of ``src`` rows with ``pred`` = mu plus the first ``upto`` effects."""
+    stages = (stages or STAGES)[:upto]
     joins = "".join(
-        f" LEFT JOIN {prefix}_{n} {n[0]}{n[1]} ON s.{k} IS NOT DISTINCT FROM {n[0]}{n[1]}.k" for n, k in STAGES[:upto]
+        f" LEFT JOIN {prefix}_{n} {n[0]}{n[1]} ON s.{k} IS NOT DISTINCT FROM {n[0]}{n[1]}.k" for n, k in stages
     )
-    pred = f"(SELECT mu FROM {prefix}_mu)" + "".join(f" + {n[0]}{n[1]}.b" for n, _ in STAGES[:upto])
+    pred = f"(SELECT mu FROM {prefix}_mu)" + "".join(f" + {n[0]}{n[1]}.b" for n, _ in stages)
     return f"SELECT s.*, {pred} AS pred FROM {src} s{joins}"
 
 
@@ -448,7 +458,86 @@ FROM ratings GROUP BY item_id"""
 APPROX_TOP_MOVIES = """SELECT item_id, count(*) AS n FROM ratings GROUP BY item_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM ratings)"""
 
+TEST_PREDICTIONS = (
+    CURVE
+    + f",\n{_BEST},\n{_effects('ftrain', '(SELECT penalty FROM best)', 'r')}\n"
+    + "SELECT user_id, item_id, rating, rated_at, pred AS prediction, "
+    + f"{_clamp('pred')} AS clamped_prediction FROM ({_predict('ftest', 'r')})"
+)
+
+_FINAL_SCORED = f"""scored AS (SELECT *, {_clamp('pred')} AS c FROM ({_predict('fval')})),
+dev_n AS (SELECT user_id, count(*) AS dn FROM development GROUP BY user_id)"""
+
+ERROR_BY_USER_ACTIVITY = (
+    f"WITH {OUTER},\n{_features('fdev', 'development')},\n{_features('fval', 'validation')},\n"
+    f"{_effects('fdev', '4.75')},\n{_FINAL_SCORED}\n"
+    "SELECT CASE WHEN dn >= 1000 THEN '1000+' WHEN dn >= 100 THEN '100-999' WHEN dn >= 10 THEN '10-99' ELSE '1-9' END AS band, "
+    f"count(*) AS n_rows, {_rmse('c')} AS rmse, avg(c - rating) AS mean_error "
+    "FROM scored s JOIN dev_n d ON s.user_id = d.user_id GROUP BY 1"
+)
+
+_FINAL_FEATURES = f"{_features('fdev', 'development')},\n{_features('fval', 'validation')}"
+
+_PUBLISHED_CTES = (
+    _effects("fdev", "(SELECT penalty FROM best)", "p", mean="(SELECT avg(rating) FROM ftrain)",
+             skip={"month": ("genres",)})
+    + f",\npub AS (SELECT *, {_clamp('pred')} AS c FROM ({_predict('fval', 'p')}))"
+)
+
+_MIXED_STAGES = STAGES[:4]
+_MIXED_CTES = (
+    _effects("fdev", "4.75", "x", stages=_MIXED_STAGES, fits={"user": "ftrain", "genres": "ftrain", "year": "ftrain"})
+    + f",\nmixed AS (SELECT *, {_clamp('pred')} AS c FROM ({_predict('fval', 'x', 4, _MIXED_STAGES)}))"
+)
+
+FINAL_VALIDATION = (
+    f"{CURVE},\n{_BEST},\n{_FINAL_FEATURES},\n{_PUBLISHED_CTES}\n"
+    f"SELECT (SELECT penalty FROM best) AS penalty, {_rmse('c')} AS rmse, count(*) AS n_rows, "
+    f"{_score(_rmse('c'))} AS score FROM pub"
+)
+
+FINAL_EVALUATION_MIXED = (
+    f"WITH {INNER},\n{_features('ftrain', 'train')},\n{_FINAL_FEATURES},\n{_MIXED_CTES}\n"
+    "SELECT sqrt(avg((rating - c) * (rating - c)) FILTER (WHERE c IS NOT NULL)) AS rmse, "
+    "count(*) FILTER (WHERE c IS NOT NULL) AS n_scored, count(*) FILTER (WHERE c IS NULL) AS n_missing FROM mixed"
+)
+
+FINAL_COMPARISON = (
+    f"{CURVE},\n{_BEST},\n{_FINAL_FEATURES},\n{_PUBLISHED_CTES},\n{_MIXED_CTES},\n"
+    f"{_effects('fdev', '(SELECT penalty FROM best)', 'cb')},\n{_effects('fdev', '4.75', 'cf')}\n"
+    f"""SELECT 'consistent, best penalty' AS variant, (SELECT penalty FROM best) AS penalty, {_rmse('c')} AS rmse,
+       count(*) FILTER (WHERE c IS NULL) AS n_missing
+FROM (SELECT *, {_clamp('pred')} AS c FROM ({_predict('fval', 'cb')}))
+UNION ALL
+SELECT 'consistent, 4.75', 4.75, {_rmse('c')}, count(*) FILTER (WHERE c IS NULL)
+FROM (SELECT *, {_clamp('pred')} AS c FROM ({_predict('fval', 'cf')}))
+UNION ALL
+SELECT 'published', (SELECT penalty FROM best), {_rmse('c')}, count(*) FILTER (WHERE c IS NULL) FROM pub
+UNION ALL
+SELECT 'mixed', 4.75, sqrt(avg((rating - c) * (rating - c)) FILTER (WHERE c IS NOT NULL)),
+       count(*) FILTER (WHERE c IS NULL) FROM mixed"""
+)
+
+STREAM_FEED_HOURLY_COUNTS = f"""WITH {FIRSTS},
+accepted AS (SELECT * FROM parsed_firsts WHERE rating IS NOT NULL AND rated_ts IS NOT NULL)
+SELECT date_trunc('hour', rated_ts) AS window_start, count(*) AS n_messages, count(DISTINCT item_id) AS n_items,
+       avg(rating) AS mean_rating
+FROM accepted GROUP BY 1"""
+
+CONSOLIDATE_RATINGS = f"""WITH {RATING_LINE_FIELDS}, {FIRSTS}
+SELECT user_id, item_id, rating, rated_at, 'log' AS source FROM ratings
+UNION ALL SELECT user_id, item_id, rating, rated_at, 'file' FROM reasons WHERE reason IS NULL
+UNION ALL SELECT user_id, item_id, rating, CAST(epoch(rated_ts) AS BIGINT), 'feed' FROM parsed_firsts
+  WHERE rating IS NOT NULL AND rated_ts IS NOT NULL"""
+
 QUERIES: dict[str, str] = {
+    "test_predictions": TEST_PREDICTIONS,
+    "error_by_user_activity": ERROR_BY_USER_ACTIVITY,
+    "final_validation": FINAL_VALIDATION,
+    "final_evaluation_mixed": FINAL_EVALUATION_MIXED,
+    "final_comparison": FINAL_COMPARISON,
+    "stream_feed_hourly_counts": STREAM_FEED_HOURLY_COUNTS,
+    "consolidate_ratings": CONSOLIDATE_RATINGS,
     "enrich_ratings": ENRICH_RATINGS,
     "rating_features": RATING_FEATURES,
     "stratified_holdout_flags": STRATIFIED_HOLDOUT_FLAGS,
