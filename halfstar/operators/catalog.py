@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.columns import epoch_month, release_year, split_tokens
 
-def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+# Largest catalog (in rows) that is broadcast to every task: at about 100 bytes
+# per movie this is some 200 MB, far below what executors hold.
+BROADCAST_CATALOG_ROWS = 2_000_000
+
+
+def enrich(ratings: DataFrame, movies: DataFrame, broadcast_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
     """Left-join ratings to the catalog on ``item_id``: every rating kept once,
     null title and genres for movies missing from the catalog.
 
-    The catalog has one row per movie and does not grow with the ratings. The
-    planner broadcasts it when its measured size is under the session's
-    broadcast threshold, and adaptive execution re-checks that at run time;
-    otherwise both sides are shuffled on ``item_id`` and a movie holding a large
-    share of the ratings is split by skew-join handling.
+    The catalog has one row per movie and does not grow with the ratings, so it
+    is counted and broadcast when it has at most ``broadcast_rows`` rows; the
+    ratings are then never shuffled for this join. A larger catalog is joined by
+    a shuffle on ``item_id``, where adaptive execution splits the partition of a
+    movie holding a large share of the ratings.
     """
     side = movies.select("item_id", "title", "genres")
+    if side.count() <= broadcast_rows:
+        side = F.broadcast(side)
     return ratings.join(side, "item_id", "left").select(
         "user_id", "item_id", "rating", "rated_at", "title", "genres"
     )
