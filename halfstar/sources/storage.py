@@ -25,9 +25,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession, data_dir: str, job: str) -> str:
-    """Stable output folder of ``job`` for the tables in ``data_dir``."""
+    """Stable output folder of ``job`` for the tables in ``data_dir``.
+
+    The folder is stable so that a rerun resumes a stream or reuses a snapshot.
+    It includes the package version, so a new version never resumes from state
+    or outputs written by an older one.
+    """
+    from halfstar import __version__
+
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/halfstar/{digest}/{job}"
+    return f"{checkpoint_root(spark)}/halfstar-{__version__}/{digest}/{job}"
 
 
 def _fs_path(spark: SparkSession, path: str):
