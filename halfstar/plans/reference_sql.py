@@ -1,5 +1,6 @@
 """DuckDB SQL restating what the jobs return, over views named after the tables
-(``ratings``, ``movies``, ``movie_lines``, ``rating_lines``, ``rating_feed``).
+(``ratings``, ``movies``, ``movie_lines``, ``rating_lines``, ``rating_feed``),
+with the connection's time zone set to UTC.
 The statements sort nothing and sample nothing; tests compare each job's rows
 with its statement's rows. Holdouts are written here the plain way -- a window
 over each stratum -- which is fine for a test and is what the Spark jobs avoid.
@@ -428,7 +429,10 @@ FIRSTS = f"""firsts AS (
   FROM rating_feed GROUP BY msg_id
 ), parsed_firsts AS (SELECT *, {PARSED_TIME} AS rated_ts FROM firsts)"""
 
-PARSE_FEED_TIMES = f"SELECT msg_id, received_at, rated_at_text, {PARSED_TIME} AS rated_at FROM rating_feed"
+PARSE_FEED_TIMES = (
+    f"SELECT msg_id, CAST(received_at AS TIMESTAMP) AS received_at, rated_at_text, {PARSED_TIME} AS rated_at "
+    "FROM rating_feed"
+)
 
 FEED_DELIVERY_STATS = """WITH d AS (SELECT CAST(received_at AS DATE) AS day, count(*) AS n_deliveries FROM rating_feed GROUP BY 1),
 f AS (SELECT CAST(min(received_at) AS DATE) AS day FROM rating_feed GROUP BY msg_id),
@@ -449,7 +453,8 @@ SELECT msg_id, user_id, item_id FROM firsts
 WHERE user_id IN (SELECT user_id FROM ratings) AND item_id IN (SELECT item_id FROM ratings)"""
 
 INGEST_RATING_FEED = f"""WITH {FIRSTS}
-SELECT msg_id, received_at, user_id, item_id, rating, CAST(epoch(rated_ts) AS BIGINT) AS rated_at
+SELECT msg_id, CAST(received_at AS TIMESTAMP) AS received_at, user_id, item_id, rating,
+       CAST(epoch(rated_ts) AS BIGINT) AS rated_at
 FROM parsed_firsts WHERE rating IS NOT NULL AND rated_ts IS NOT NULL"""
 
 STREAM_ITEM_STATS = """SELECT item_id, count(*) AS n_ratings, sum(rating) AS sum_rating, avg(rating) AS mean_rating
