@@ -39,12 +39,6 @@ def stratified_holdout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_snapshot(outer: DataFrame, path: str) -> None:
-    """Write development and validation as one snapshot partitioned by split.
-    Overwriting makes a rerun after a stop leave the same snapshot."""
-    outer.write.mode("overwrite").partitionBy("split").parquet(path)
-
-
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RATING_COLUMNS, "split")
 
