@@ -304,7 +304,7 @@ RATING_HISTOGRAM = f"""WITH {OUTER},
 b AS (SELECT CAST(ceil(rating / 0.25 - 0.5) AS BIGINT) AS b FROM development WHERE rating IS NOT NULL),
 c AS (SELECT b, count(*) AS n FROM b GROUP BY b),
 bins AS (SELECT unnest(range((SELECT min(b) FROM c), (SELECT max(b) FROM c) + 1)) AS b)
-SELECT bins.b * 0.25 AS bin_center, coalesce(c.n, 0) AS n FROM bins LEFT JOIN c ON bins.b = c.b"""
+SELECT CAST(bins.b * 0.25 AS DOUBLE) AS bin_center, coalesce(c.n, 0) AS n FROM bins LEFT JOIN c ON bins.b = c.b"""
 
 MOVIE_POPULARITY = """SELECT r.item_id, m.title, count(*) AS n_ratings, count(DISTINCT r.user_id) AS n_users,
        avg(r.rating) AS mean_rating
@@ -312,7 +312,7 @@ FROM ratings r LEFT JOIN movies m ON r.item_id = m.item_id GROUP BY r.item_id, m
 
 MONTHLY_VOLUME = """SELECT strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS month, count(*) AS n_ratings,
        count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating,
-       avg(CASE WHEN rating <> floor(rating) THEN 1.0 ELSE 0.0 END) AS half_star_share
+       avg(CASE WHEN rating <> floor(rating) THEN 1.0 ELSE 0.0 END)::DOUBLE AS half_star_share
 FROM ratings GROUP BY 1"""
 
 RELEASE_YEAR_PROFILE = f"""WITH {JOINED}
