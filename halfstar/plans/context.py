@@ -20,6 +20,7 @@ from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep_curve
 from halfstar.operators.split import coverage_flags, holdout_flags, row_hash
 from halfstar.sources import tables
 from halfstar.sources.storage import cached, checkpointed, spread
+from halfstar.sources.versions import append_version, newest_version
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
 OUTER = (0.1, 1)
@@ -50,8 +51,8 @@ def label_outer(flagged: DataFrame) -> DataFrame:
 
 def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str | None = None) -> DataFrame:
     """Flag ``rows`` with the holdout H(fraction, seed), label them with ``label``
-    and materialize the result once: written to ``path`` (partitioned by split)
-    when given, else checkpointed.
+    and materialize the result once: appended as a new version of the snapshot
+    at ``path`` (partitioned by split) when given, else checkpointed.
 
     The holdout reads the rows three times (counts, boundary, flags) and the
     labelling reads the flags three times (kept keys, held rows, kept rows), so
@@ -63,8 +64,8 @@ def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str
         labelled = label(holdout_flags(keyed, fraction, seed))
         if path is None:
             return checkpointed(labelled)
-        labelled.write.mode("overwrite").partitionBy("split").parquet(path)
-        return rows.sparkSession.read.parquet(path).select(*RATING_COLUMNS, "split")
+        append_version(labelled, path, ("split",))
+        return newest_version(rows.sparkSession, path).select(*RATING_COLUMNS, "split")
     finally:
         keyed.unpersist()
 

@@ -17,7 +17,7 @@ from halfstar.operators.evaluate import (
 from halfstar.operators.ranking import top_with_ties
 from halfstar.operators.split import holdout_flags
 from halfstar.plans.context import FINAL_PENALTY, RATING_COLUMNS, Analysis
-from halfstar.sources.storage import workspace, write_complete
+from halfstar.sources.storage import path_exists, workspace
 from halfstar.sources.versions import append_version, newest_version
 
 
@@ -40,7 +40,8 @@ def stratified_holdout_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RATING_COLUMNS, "split")
+    """The newest complete development/validation snapshot at ``path``."""
+    return newest_version(spark, path).select(*RATING_COLUMNS, "split")
 
 
 def prepare_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def leaderboard(a: Analysis, curve_path: str | None = None) -> DataFrame:
     # same grid fit instead of being fit again.
     curve = a.curve
     if curve_path:
-        curve.write.mode("overwrite").parquet(curve_path)
+        append_version(curve, curve_path)
     steps = ladder(a.ladder_model, a.test).select("step", "method", "rmse")
     scored = _scored(a.regularized_model, a.test)
     tuned = scored.agg(
@@ -324,9 +325,9 @@ def top_movies_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard and final score starting from the saved development/validation
-    snapshot; the split is rebuilt only when no complete snapshot exists."""
+    snapshot; the split is rebuilt only when no snapshot has been saved."""
     path = workspace(spark, data_dir, "snapshot")
-    if write_complete(spark, path):
+    if path_exists(spark, path):
         a = Analysis(spark, data_dir, outer=read_snapshot(spark, path))
     else:
         a = Analysis(spark, data_dir, snapshot=path)

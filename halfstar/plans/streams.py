@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources import tables
-from halfstar.sources.storage import path_exists, workspace, write_complete
+from halfstar.sources.storage import path_exists, workspace
+from halfstar.sources.versions import newest_batch
 from halfstar.streaming.aggregates import hourly_feed_stream, item_stats_stream, watermarked_feed_stream
 from halfstar.streaming.feed_ingest import accepted_rows, ingest_feed_stream
 from halfstar.streaming.scoring import monitor_stream, scoring_stream
@@ -35,7 +36,7 @@ def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie count, sum and mean kept by a stream over the rating log."""
     result, checkpoint = _paths(spark, data_dir, "item_stats")
     item_stats_stream(spark, tables.table_path(data_dir, "ratings"), result, checkpoint)
-    return spark.read.parquet(result)
+    return newest_batch(spark, result)
 
 
 def stream_feed_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def stream_feed_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, _ = _paths(spark, data_dir, "feed_ingest")
     result, checkpoint = _paths(spark, data_dir, "feed_hourly")
     hourly_feed_stream(spark, sink, result, checkpoint)
-    return spark.read.parquet(result)
+    return newest_batch(spark, result)
 
 
 def stream_feed_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +85,4 @@ def stream_rmse_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     scored_sink, _ = _paths(spark, data_dir, "feed_scoring")
     result, checkpoint = _paths(spark, data_dir, "rmse_monitor")
     monitor_stream(spark, scored_sink, result, checkpoint)
-    return spark.read.parquet(result)
+    return newest_batch(spark, result)

@@ -74,17 +74,15 @@ def refresh(movies: DataFrame, lines: DataFrame, catalog_path: str, quarantine_p
     The merged catalog is appended to ``catalog_path`` as a new version
     (partition ``version``); readers take the newest version, so the previous
     catalog is replaced only once the new one is committed. Lines without a
-    valid id go to ``quarantine_path``.
+    valid id are appended to ``quarantine_path`` the same way.
     """
     from halfstar.sources.versions import append_version, newest_version
 
     parsed = written(parse_catalog_lines(lines), "catalog-lines")
     merged = merge_catalog(movies, parsed)
     append_version(merged, catalog_path)
-    (
-        lines.join(parsed.where(F.col("item_id").isNull()).select("line_no"), "line_no")
-        .select("line_no", "line")
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
+    append_version(
+        lines.join(parsed.where(F.col("item_id").isNull()).select("line_no"), "line_no").select("line_no", "line"),
+        quarantine_path,
     )
     return newest_version(movies.sparkSession, catalog_path)

@@ -15,12 +15,26 @@ def new_version() -> str:
     return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}"
 
 
-def append_version(df: DataFrame, path: str) -> str:
+def append_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Append ``df`` as a new version of the table at ``path``; nothing is removed."""
     version = new_version()
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(path)
+    (
+        df.withColumn("version", F.lit(version))
+        .write.mode("append")
+        .partitionBy("version", *partition_by)
+        .parquet(path)
+    )
     return version
 
 
+def newest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest micro-batch folder ``batch=<id>`` under ``path``: the
+    result tables of complete-mode streams hold one full result per batch."""
+    df = spark.read.parquet(path)
+    newest = df.agg(F.max("batch")).first()[0]
+    return df.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 def newest_version(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     newest = df.agg(F.max("version")).first()[0]

@@ -11,11 +11,18 @@ from halfstar.sources.tables import RATING_FEED_SCHEMA, RATINGS_SCHEMA
 from halfstar.streaming.runner import run_available, stream_table
 
 
-def _overwrite_each_batch(path: str):
-    """A batch writer that replaces the result table; rerunning a batch writes the same table."""
+def batch_folder(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's full result. Only a replay of the same batch
+    writes it again, replacing what that batch's earlier attempt left."""
+    return f"{path}/batch={batch_id}"
+
+
+def _write_each_batch(path: str):
+    """A batch writer keeping each micro-batch's complete result in its own folder;
+    readers take the newest batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return write
 
@@ -31,7 +38,7 @@ def item_stats_stream(spark: SparkSession, ratings_path: str, result_path: str,
     )
     query = (
         stats.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(result_path))
+        .foreachBatch(_write_each_batch(result_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -63,7 +70,7 @@ def hourly_feed_stream(spark: SparkSession, ingest_sink: str, result_path: str,
             F.count(F.lit(1)).alias("n_items"),
             (F.sum("s") / F.sum("c")).alias("mean_rating"),
         )
-        hours.write.mode("overwrite").parquet(result_path)
+        hours.write.mode("overwrite").parquet(batch_folder(result_path, batch_id))
 
     query = (
         per_item.writeStream.outputMode("complete")

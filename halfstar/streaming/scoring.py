@@ -11,6 +11,7 @@ from halfstar.functions.columns import clamp, epoch_month, release_year
 from halfstar.operators.effects import FACTORS
 from halfstar.sources.feed import utc_day
 from halfstar.streaming.feed_ingest import ACCEPTED, INGEST_STRUCT
+from halfstar.streaming.aggregates import batch_folder
 from halfstar.streaming.runner import run_available, stream_table
 
 SCORED_STRUCT = T.StructType(
@@ -98,7 +99,7 @@ def monitor_stream(spark: SparkSession, scored_sink: str, result_path: str, chec
             "n_scored",
             "n_unscored",
             F.when(F.col("n_scored") > 0, F.sqrt(F.col("sse") / F.col("n_scored"))).alias("rmse"),
-        ).write.mode("overwrite").parquet(result_path)
+        ).write.mode("overwrite").parquet(batch_folder(result_path, batch_id))
 
     query = (
         daily.writeStream.outputMode("complete")

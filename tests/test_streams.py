@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from halfstar.sources import tables
+from halfstar.sources.versions import newest_batch
 from halfstar.streaming.aggregates import item_stats_stream
 from halfstar.streaming.feed_ingest import accepted_rows, ingest_feed_stream
 from halfstar.plans.reference_sql import INGEST_RATING_FEED
@@ -18,9 +19,9 @@ def test_item_stats_equal_batch_and_survive_restart(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = tables.table_path(small_dir, "ratings")
     item_stats_stream(spark, path, f"{work}/out", f"{work}/ck")
-    first = spark.read.parquet(f"{work}/out").collect()
+    first = newest_batch(spark, f"{work}/out").collect()
     item_stats_stream(spark, path, f"{work}/out", f"{work}/ck")
-    again = spark.read.parquet(f"{work}/out").collect()
+    again = newest_batch(spark, f"{work}/out").collect()
     batch = tables.ratings(spark, small_dir).groupBy("item_id").agg(
         F.count("*").alias("n_ratings"), F.sum("rating").alias("sum_rating"), F.avg("rating").alias("mean_rating")
     )
