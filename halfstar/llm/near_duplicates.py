@@ -202,6 +202,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     return sketches.select("id", "words").join(named, "words").select(F.col("id").alias(id_col), "class_id")
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate class: that with the smallest id.
+    Documents with a null id stay."""
+    classes = written(near_duplicate_classes(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id")), "dropped")
+    dropped = classes.select(id_col)
+    return docs.join(F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped, id_col, "left_anti").select(
+        *[f"`{c}`" for c in docs.columns]
+    )
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(spark.read.parquet(table_path(data_dir, "documents")))
