@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Text bytes that one step of a task works on at a time, which bounds its memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -24,6 +25,16 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
     starts = np.flatnonzero(np.diff(group, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(int(start), int(end - start))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps a task's Python process for later
+    tasks, and an idle process should not hold what its largest batch once took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
@@ -36,6 +47,7 @@ def add_columns(
     text_col: str,
     fields: list[T.StructField],
     make: Callable[[], Callable[[list[str]], list]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``df`` with new columns computed from its texts, without a shuffle.
 
@@ -52,7 +64,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, slice_bytes):
                 compute = compute or make()
                 new = compute(texts_of(part, text_col))
                 new = [v if isinstance(v, pa.Array) else pa.array(v, t) for v, t in zip(new, types)]

@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import slices, texts_of
-from halfstar.llm.shingles import mix
+from halfstar.llm.word_hashes import hash_words, mix
 from halfstar.sources.storage import written
 from halfstar.sources.tables import table_path
 
@@ -39,20 +38,6 @@ _POSTING = np.dtype(
 )
 
 
-def _words(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all lines, and the number of each word's line."""
-    words: list[str] = []
-    sizes = np.zeros(len(lines), np.int64)
-    for i, line in enumerate(lines):
-        split = line.split()
-        words += split
-        sizes[i] = len(split)
-    coded = pa.array(words, pa.large_string()).dictionary_encode()
-    distinct = np.array(coded.dictionary.to_pylist(), object)
-    hashes = mix(pd.util.hash_array(distinct, categorize=False)) if len(distinct) else np.zeros(0, np.uint64)
-    return hashes[coded.indices.to_numpy()], np.repeat(np.arange(len(lines)), sizes)
-
-
 def word_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """How often the words of each counter occur in the corpus."""
     size = COUNTERS // COUNTER_SLICES
@@ -61,7 +46,7 @@ def word_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in slices(batch, text_col):
-                words, _ = _words([t.lower() for t in texts_of(part, text_col)])
+                words, *_ = hash_words(texts_of(part, text_col))
                 total += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         parts = [p.tobytes() for p in total.reshape(COUNTER_SLICES, size)]
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_SLICES), pa.int32()), pa.array(parts)], names=["part", "counts"])
@@ -79,13 +64,16 @@ def line_sets(texts: list[str], frequency: np.ndarray) -> dict[str, np.ndarray |
     """One row for each line that has words: the text's number, the line's, a 128-bit key of
     its word set, the set's size and bitmap, and the rarest words that a similar line must
     share one of."""
-    split = [t.lower().split("\n") for t in texts]
-    counts = np.array([len(s) for s in split], np.int64)
-    words, line = _words([line for lines in split for line in lines])
-    rarity = frequency[(words % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-    # Frequency first, then the word itself, so that every line sorts its words alike.
-    rank = (np.minimum(rarity, np.uint64((1 << 28) - 1)) << np.uint64(36)) | (words >> np.uint64(28))
-    order = np.lexsort((rank, line))
+    counts = np.array([t.count("\n") + 1 for t in texts], np.int64)
+    words, line, _ = hash_words(texts)
+    rarity = frequency[(words % np.uint64(COUNTERS)).astype(np.int64)]
+    # Rarity first, by powers of two to an eighth, then the word itself, so that every line
+    # sorts its words alike. One number for line, rarity and word sorts fastest.
+    rarity = (8 * np.log2(np.maximum(rarity, 1))).astype(np.uint64)
+    rank = (rarity << np.uint64(32)) | (words >> np.uint64(32))
+    order = np.lexsort((rank, line)) if len(texts) and line[-1:].sum() >= 1 << 22 else np.argsort(
+        (line.astype(np.uint64) << np.uint64(42)) | (rank & np.uint64((1 << 42) - 1))
+    )
     words, line, rank = words[order], line[order], rank[order]
     new = np.ones(len(words), bool)
     new[1:] = (line[1:] != line[:-1]) | (words[1:] != words[:-1])
@@ -203,7 +191,7 @@ def _similar_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, line = _words(texts_of(part, "text"))
+                words, _, line = hash_words(texts_of(part, "text"))
                 ends = np.searchsorted(line, np.arange(part.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("line"), sets], names=["doc", "line", "words"])
@@ -226,7 +214,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Lines with an equal or similar line before them, in the order of document ids (whole
     numbers) and lines: ``doc``, ``line`` (from 0).
 
-    Words are told apart by white space; case, order and repeated words don't matter. Lines
+    Words are told apart by ASCII white space; case, order and repeated words don't matter. Lines
     without words repeat nothing, nor do lines of documents without an id. Rows that repeat
     an id count as one document.
     """

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import slices, texts_of
 from halfstar.llm.components import connected_components
-from halfstar.llm.shingles import mix, same_words_key, shingles, word_lists
+from halfstar.llm.shingles import shingles
+from halfstar.llm.word_hashes import mix
 from halfstar.sources.storage import written
 from halfstar.sources.tables import table_path
 
@@ -73,19 +74,18 @@ def buckets(signature: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            words = word_lists(texts_of(part, "text"))
-            found = buckets(signatures(*shingles(words), len(words)))
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(len(words) + 1, dtype=np.int32) * BANDS), pa.array(found.ravel())
-            )
-            keys = pa.array([same_words_key(w) for w in words], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("id"), keys, lists], names=["id", "words", "buckets"])
+            *found, keys = shingles(texts_of(part, "text"))
+            numbers = buckets(signatures(*found, part.num_rows))
+            edges = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS)
+            lists = pa.ListArray.from_arrays(edges, pa.array(numbers.ravel()))
+            columns = [part.column("id"), pa.array(keys[:, 0]), pa.array(keys[:, 1]), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "words_a", "words_b", "buckets"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            text, shingle, _ = shingles(word_lists(texts_of(part, "text")))
+            text, shingle, *_ = shingles(texts_of(part, "text"))
             edges = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingle.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("id"), lists], names=["id", "shingles"])
@@ -162,10 +162,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     one of them, and only members that are still in different classes with each other.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, words binary, buckets array<long>"
+    words = ["words_a", "words_b"]
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, words_a long, words_b long, buckets array<long>"
     sketches = written(rows.mapInArrow(_sketch, schema), "sketches")
     distinct = written(
-        sketches.groupBy("words").agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")), "distinct-texts"
+        sketches.groupBy(*words).agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")), "distinct-texts"
     )
     member = distinct.where("node is not null").select("node", F.explode("buckets").alias("bucket"))
     shared = written(member.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
@@ -197,9 +198,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = connected_components(links.unionByName(_last_links(member, sets)))
 
     classes = links.select(F.col("a").alias("node"), F.col("b").alias("class"))
-    named = distinct.select("words", "node").join(classes, "node", "left")
-    named = written(named.select("words", F.coalesce("class", "node").alias("class_id")), "classes-of-texts")
-    return sketches.select("id", "words").join(named, "words").select(F.col("id").alias(id_col), "class_id")
+    named = distinct.select(*words, "node").join(classes, "node", "left")
+    named = written(named.select(*words, F.coalesce("class", "node").alias("class_id")), "classes-of-texts")
+    return sketches.select("id", *words).join(named, words).select(F.col("id").alias(id_col), "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

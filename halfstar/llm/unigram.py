@@ -264,7 +264,7 @@ def encode_documents(docs: DataFrame, pieces: list[Piece], text_col: str = "text
         T.StructField("n_tokens", T.IntegerType()),
         T.StructField("round_trip", T.BooleanType()),
     ]
-    return add_columns(docs, text_col, fields, make)
+    return add_columns(docs, text_col, fields, make, slice_bytes=1 << 20)
 
 
 def default_pieces() -> list[Piece]:
