@@ -6,4 +6,4 @@ score models by root mean squared error. Every job is a DataFrame plan, so the
 same code runs on a laptop and on a cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.9"

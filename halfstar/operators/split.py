@@ -29,6 +29,7 @@ HASH_KEY_COLUMNS = ("user_id", "item_id", "rated_at")
 FIRST_PREFIX = 2
 REFINE_STEP = 4
 BOUNDARY_ROWS = 1 << 21
+HASH_LENGTH = 32
 MAX_COUNT_ROWS = 1 << 15
 
 
@@ -125,10 +126,10 @@ def holdout_flags(
         found = _straddle(counts, 0, quotas[s])
         if found:
             straddles[s] = found
-    # Narrow a straddling prefix until it is small enough to rank its rows.
-    while any(n > BOUNDARY_ROWS for _, _, n in straddles.values()):
-        wide = {s: v for s, v in straddles.items() if v[2] > BOUNDARY_ROWS}
-        length = len(next(iter(wide.values()))[0]) + REFINE_STEP
+    # Narrow a straddling prefix until it is small enough to rank its rows. A whole hash can't
+    # be narrowed: its rows are copies, which are ranked as one group.
+    while wide := {s: v for s, v in straddles.items() if v[2] > BOUNDARY_ROWS and len(v[0]) < HASH_LENGTH}:
+        length = min(len(next(iter(wide.values()))[0]) + REFINE_STEP, HASH_LENGTH)
         cond = None
         for s, (prefix, _, _) in wide.items():
             c = (F.col("stratum") == F.lit(s)) & F.col("_h").startswith(prefix)

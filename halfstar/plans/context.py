@@ -20,7 +20,7 @@ from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep_curve
 from halfstar.operators.split import coverage_flags, holdout_flags, row_hash
 from halfstar.sources import tables
 from halfstar.sources.storage import cached, checkpointed, spread
-from halfstar.sources.versions import append_version, newest_version
+from halfstar.sources.versions import append_version, read_version
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
 OUTER = (0.1, 1)
@@ -64,8 +64,8 @@ def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str
         labelled = label(holdout_flags(keyed, fraction, seed))
         if path is None:
             return checkpointed(labelled)
-        append_version(labelled, path, ("split",))
-        return newest_version(rows.sparkSession, path).select(*RATING_COLUMNS, "split")
+        version = append_version(labelled, path, ("split",))
+        return read_version(rows.sparkSession, path, version).select(*RATING_COLUMNS, "split")
     finally:
         keyed.unpersist()
 

@@ -17,8 +17,8 @@ from halfstar.operators.evaluate import (
 from halfstar.operators.ranking import top_with_ties
 from halfstar.operators.split import holdout_flags
 from halfstar.plans.context import FINAL_PENALTY, RATING_COLUMNS, Analysis
-from halfstar.sources.storage import path_exists, workspace
-from halfstar.sources.versions import append_version, newest_version
+from halfstar.sources.storage import workspace
+from halfstar.sources.versions import append_version, complete_versions, newest_version
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,9 +325,9 @@ def top_movies_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard and final score starting from the saved development/validation
-    snapshot; the split is rebuilt only when no snapshot has been saved."""
+    snapshot; the split is rebuilt only when no complete snapshot has been saved."""
     path = workspace(spark, data_dir, "snapshot")
-    if path_exists(spark, path):
+    if complete_versions(spark, path):
         a = Analysis(spark, data_dir, outer=read_snapshot(spark, path))
     else:
         a = Analysis(spark, data_dir, snapshot=path)

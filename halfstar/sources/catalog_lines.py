@@ -17,14 +17,14 @@ from halfstar.sources.storage import written
 def parse_catalog_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row per input line: line_no, item_id (null unless the trimmed id is a
     base-10 integer), title and genres exactly as written."""
-    text = F.regexp_replace(F.col(line), "\r$", "")
+    text = F.regexp_replace(F.col(line), r"\r\z", "")
     parts = F.split(text, "::", 3)
 
     def field(i: int):
         return F.coalesce(F.get(parts, i), F.lit(""))
 
     raw_id = F.regexp_replace(field(0), r"^\s+|\s+$", "")
-    item_id = F.when(raw_id.rlike("^[+-]?[0-9]+$"), raw_id.try_cast("bigint"))
+    item_id = F.when(raw_id.rlike(r"^[+-]?[0-9]+\z"), raw_id.try_cast("bigint"))
     return lines.select(
         "line_no",
         item_id.alias("item_id"),

@@ -48,6 +48,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the entries of ``path``, sorted."""
+    hpath, fs = _fs_path(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(n.removeprefix(prefix) for n in names if n.startswith(prefix))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -1,6 +1,5 @@
-"""Versioned tables: each write appends a partition ``version``; readers take
-the newest one. A version appears only when its write has committed, so a
-reader never sees a half-written table and older versions stay readable."""
+"""Versioned tables: each write makes a new folder ``version=<label>`` with its own success
+marker. Readers see only versions whose write has completed; older ones stay readable."""
 
 from __future__ import annotations
 
@@ -9,6 +8,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.storage import folder_names, write_complete
+
 
 def new_version() -> str:
     """A sortable version label: UTC time to the nanosecond."""
@@ -16,17 +17,22 @@ def new_version() -> str:
 
 
 def append_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Append ``df`` as a new version of the table at ``path``; nothing is removed."""
+    """Write ``df`` as a new version of the table at ``path`` and return its label; nothing is
+    removed."""
     version = new_version()
-    (
-        df.withColumn("version", F.lit(version))
-        .write.mode("append")
-        .partitionBy("version", *partition_by)
-        .parquet(path)
-    )
+    df.write.partitionBy(*partition_by).parquet(f"{path}/version={version}")
     return version
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Labels of the versions that were written to the end, oldest first."""
+    return [v for v in folder_names(spark, path, "version=") if write_complete(spark, f"{path}/version={v}")]
+
+
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    return spark.read.parquet(f"{path}/version={version}")
+
+
 def newest_batch(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest micro-batch folder ``batch=<id>`` under ``path``: the
     result tables of complete-mode streams hold one full result per batch."""
@@ -36,6 +42,7 @@ def newest_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def newest_version(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    newest = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == F.lit(newest)).drop("version")
+    versions = complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of the table at {path}")
+    return read_version(spark, path, versions[-1])
