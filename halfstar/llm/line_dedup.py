@@ -127,9 +127,16 @@ def _postings(parts: int):
     return run
 
 
-def candidate_pairs(postings: np.ndarray, keep: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _line_keys(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return mix(mix(doc.astype(np.int64).view(np.uint64)) + line.astype(np.uint64))
+
+
+def candidate_pairs(
+    postings: np.ndarray, keep: int | None, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of postings that pass all filters, the later line first, and whether the later
-    line has more candidates here than the ``keep`` likeliest ones given (None: all are)."""
+    line has more candidates here than the ``keep`` likeliest ones given (None: all are).
+    With ``wanted``, later lines are only those with these keys."""
     postings = postings[np.lexsort((postings["line"], postings["doc"], postings["size"], postings["word"]))]
     word, size = postings["word"].astype(np.uint64) << np.uint64(32), postings["size"].astype(np.uint64)
     key = word | size
@@ -155,8 +162,12 @@ def candidate_pairs(postings: np.ndarray, keep: int | None) -> tuple[np.ndarray,
         after = (postings["doc"][a] > postings["doc"][b]) | (
             (postings["doc"][a] == postings["doc"][b]) & (postings["line"][a] > postings["line"][b])
         )
-        later.append(np.where(after, a, b))
-        earlier.append(np.where(after, b, a))
+        a, b = np.where(after, a, b), np.where(after, b, a)
+        if wanted is not None:
+            good = np.isin(_line_keys(postings["doc"][a], postings["line"][a]), wanted)
+            a, b, differ = a[good], b[good], differ[good]
+        later.append(a)
+        earlier.append(b)
         apart.append(differ)
         start = stop
     a, b, differ = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (later, earlier, apart))
@@ -172,10 +183,10 @@ def candidate_pairs(postings: np.ndarray, keep: int | None) -> tuple[np.ndarray,
     return postings[a], postings[b], more
 
 
-def _match(keep: int | None):
+def _match(keep: int | None, wanted=None):
     def run(group: pa.Table) -> pa.Table:
         postings = np.concatenate([np.frombuffer(p, _POSTING) for p in group.column("postings").to_pylist()])
-        later, earlier, more = candidate_pairs(postings, keep)
+        later, earlier, more = candidate_pairs(postings, keep, wanted and wanted.value)
         columns = [later["doc"], later["line"], earlier["doc"], earlier["line"], more]
         return pa.table([pa.array(c) for c in columns], names=["doc", "line", "other_doc", "other_line", "more"])
 
@@ -252,8 +263,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A line whose likeliest candidates all failed is held against every other one.
     open_lines = found.where("more").select("doc", "line").distinct().join(similar, ["doc", "line"], "left_anti")
     open_lines = written(open_lines, "open-lines")
-    if not open_lines.isEmpty():
-        every = dealt.groupBy("part").applyInArrow(_match(None), pair).drop("more")
+    n_open = open_lines.count()
+    if n_open:
+        wanted = None
+        if n_open <= BROADCAST_ROWS:
+            keys = open_lines.toPandas()
+            wanted = spark.sparkContext.broadcast(_line_keys(keys["doc"].to_numpy(), keys["line"].to_numpy()))
+        every = dealt.groupBy("part").applyInArrow(_match(None, wanted), pair).drop("more")
         rest = every.join(open_lines, ["doc", "line"], "left_semi").distinct()
         rest = written(rest.join(pairs, rest.columns, "left_anti"), "candidate-pairs")
         similar = similar.unionByName(_similar_lines(docs, rest))
