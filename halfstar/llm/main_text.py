@@ -170,9 +170,11 @@ def extract(model: BoostedTrees, reader: Reader, pages: list[str]) -> list[str]:
 
 
 def fit(pages: DataFrame, html_col: str = "html") -> BoostedTrees:
-    """Train with the paragraphs of up to TRAINING_PAGES pages of at most 50,000 characters."""
+    """Train with the paragraphs of about TRAINING_PAGES different pages of at most 50,000
+    characters, chosen by hash."""
     rows = pages.select(html_col).where(F.length(html_col).between(1, 50_000))
-    sample = rows.orderBy(F.xxhash64(html_col)).limit(TRAINING_PAGES).collect()
+    place = F.pmod(F.xxhash64(html_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = sorted(rows.where(place < TRAINING_PAGES / max(rows.count(), 1)).distinct().collect())
     texts = [[t for t in Tree(r[0]).text if len(t) > 40] for r in sample]
     return train([t for t in texts if t])
 
