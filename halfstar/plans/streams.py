@@ -11,7 +11,7 @@ from halfstar.sources import tables
 from halfstar.sources.storage import path_exists, workspace
 from halfstar.sources.versions import newest_batch
 from halfstar.streaming.aggregates import hourly_feed_stream, item_stats_stream, watermarked_feed_stream
-from halfstar.streaming.feed_ingest import accepted_rows, ingest_feed_stream
+from halfstar.streaming.feed_ingest import accepted_rows, ingest_feed_stream, quarantined_rows
 from halfstar.streaming.scoring import monitor_stream, scoring_stream
 
 
@@ -32,6 +32,17 @@ def ingest_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_feed(spark, data_dir)
 
 
+def feed_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages the feed ingest quarantined, per UTC day of arrival and reason: a
+    missing rating, or else a rating time that can't be read."""
+    ingested_feed(spark, data_dir)
+    sink, _ = _paths(spark, data_dir, "feed_ingest")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    reason = F.when(F.col("rating").isNull(), "no_rating").otherwise("unparseable_time")
+    rows = quarantined_rows(spark, sink).select(day.alias("day"), reason.alias("reason"))
+    return rows.groupBy("day", "reason").agg(F.count("*").alias("n_messages"))
+
+
 def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie count, sum and mean kept by a stream over the rating log."""
     result, checkpoint = _paths(spark, data_dir, "item_stats")

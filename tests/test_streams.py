@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from halfstar.plans import streams
 from halfstar.sources import tables
 from halfstar.sources.versions import newest_batch
 from halfstar.streaming.aggregates import item_stats_stream
@@ -82,3 +83,10 @@ def test_watermark_drops_messages_later_than_a_day(spark):
     # 1 July 10:00 holds messages 1 and 2 and is closed; message 4 never counts.
     # The hours of 3 July are still open when the stream stops.
     assert got == {(1, 10): (2, 3.0)}
+
+
+def test_quarantined_and_accepted_messages_add_up(spark, small_dir):
+    quarantined = streams.feed_ingest_quarantine(spark, small_dir)
+    assert {r.reason for r in quarantined.collect()} <= {"no_rating", "unparseable_time"}
+    n = quarantined.agg({"n_messages": "sum"}).first()[0] + streams.ingest_rating_feed(spark, small_dir).count()
+    assert n == tables.rating_feed(spark, small_dir).select("msg_id").distinct().count()
