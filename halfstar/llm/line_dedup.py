@@ -30,9 +30,15 @@ COUNTERS, COUNTER_SLICES = 1 << 18, 64
 CANDIDATES = 3
 #: Tables of up to so many short rows are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Text bytes hashed at a time: few enough for the arrays to stay in a core's cache.
+HASH_BYTES = 1 << 18
+#: Buckets of words that the second search for candidates is narrowed to.
+WORD_BUCKETS = 1 << 20
 
 #: Share of two sets' sizes that they must have in common.
 _OVERLAP = SIMILARITY / (1 + SIMILARITY)
+#: More lines than a document can have.
+_LINES = 1 << 31
 _POSTING = np.dtype(
     [("word", "u4"), ("size", "u4"), ("left", "u4"), ("line", "i4"), ("doc", "i8"), ("low", "u8"), ("high", "u8")]
 )
@@ -45,7 +51,7 @@ def word_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, HASH_BYTES):
                 words, *_ = hash_words(texts_of(part, text_col))
                 total += np.bincount((words % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         parts = [p.tobytes() for p in total.reshape(COUNTER_SLICES, size)]
@@ -104,11 +110,14 @@ def line_sets(texts: list[str], frequency: np.ndarray) -> dict[str, np.ndarray |
     }
 
 
-def _postings(parts: int):
-    """Deal each line's prefix words to partitions, packed into one record for each."""
+def _postings(parts: int, buckets=None):
+    """Deal each line's prefix words to partitions, packed into one record for each. With
+    ``buckets``, a broadcast mask, only the words in these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             lists = batch.column("prefix")
             sizes = np.diff(lists.offsets.to_numpy())
             out = np.empty(int(sizes.sum()), _POSTING)
@@ -117,6 +126,8 @@ def _postings(parts: int):
                 out[name] = np.repeat(batch.column(name).to_numpy(), sizes).astype(_POSTING[name])
             place = np.arange(len(out)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             out["left"] = out["size"] - place  # the word itself and those after it
+            if buckets is not None:
+                out = out[buckets.value[out["word"] % WORD_BUCKETS]]
             part = out["word"] % parts
             order = np.argsort(part, kind="stable")
             out, part = out[order], part[order]
@@ -201,13 +212,13 @@ def _similar_lines(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASH_BYTES):
                 words, _, line = hash_words(texts_of(part, "text"))
                 ends = np.searchsorted(line, np.arange(part.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("line"), sets], names=["doc", "line", "words"])
 
-    lines = docs.select("doc", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "text")).join(refs, ["doc", "line"])
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text")).join(refs, ["doc", "line"])
     sets = lines.mapInArrow(hashed, "doc long, line int, words array<long>")
     sets = written(sets.select("doc", "line", F.array_distinct("words").alias("words")), "line-words")
     other = sets.select(F.col("doc").alias("other_doc"), F.col("line").alias("other_line"), F.col("words").alias("other_words"))
@@ -236,7 +247,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASH_BYTES):
                 columns = line_sets(texts_of(part, "text"), frequency.value)
                 doc = part.column("doc").take(pa.array(columns.pop("text")))
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()]
@@ -247,14 +258,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         sets, "doc long, line int, key_a long, key_b long, size int, low long, high long, prefix array<int>"
     )
     lines = written(lines, "line-sets")
-    first = F.min(F.struct("doc", "line", "size", "low", "high", "prefix")).alias("first")
-    distinct = written(lines.groupBy(*key).agg(first, F.count("*").alias("n")), "distinct-lines")
-    again = distinct.where("n > 1").select(*key, F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"))
+    # Equal sets have equal attributes, so these can be grouped by; and a place as one
+    # number, unlike a struct, lets Spark aggregate by hash instead of sorting.
+    place = F.expr(f"cast(doc as decimal(20, 0)) * {_LINES} + line").cast("decimal(38, 0)")
+    distinct = lines.groupBy(*key, "size", "low", "high", "prefix").agg(
+        F.min("doc").alias("doc"), F.min(place).alias("place"), F.count("*").alias("n")
+    )
+    line = F.expr(f"cast(place - cast(doc as decimal(20, 0)) * {_LINES} as int)")
+    distinct = written(distinct.withColumn("line", line).drop("place"), "distinct-lines")
+    again = distinct.where("n > 1").select(*key, F.col("doc").alias("first_doc"), F.col("line").alias("first_line"))
     copies = lines.select("doc", "line", *key).join(again, key)
     copies = copies.where("doc != first_doc or line != first_line").select("doc", "line")
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    joinable = distinct.select("first.*").where(F.size("prefix") > 0)
+    joinable = distinct.select("doc", "line", "size", "low", "high", "prefix").where(F.size("prefix") > 0)
     dealt = joinable.mapInArrow(_postings(parts), "part int, postings binary")
     pair = "doc long, line int, other_doc long, other_line int, more boolean"
     found = written(dealt.groupBy("part").applyInArrow(_match(CANDIDATES), pair), "candidates")
@@ -269,6 +286,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if n_open <= BROADCAST_ROWS:
             keys = open_lines.toPandas()
             wanted = spark.sparkContext.broadcast(_line_keys(keys["doc"].to_numpy(), keys["line"].to_numpy()))
+        words = joinable.join(open_lines, ["doc", "line"], "left_semi").select(F.explode("prefix").alias("word"))
+        buckets = words.select(F.pmod("word", F.lit(WORD_BUCKETS)).alias("bucket")).distinct().toPandas()
+        mask = np.zeros(WORD_BUCKETS, bool)
+        mask[buckets["bucket"].to_numpy()] = True
+        narrowed = _postings(parts, spark.sparkContext.broadcast(mask))
+        dealt = joinable.mapInArrow(narrowed, "part int, postings binary")
         every = dealt.groupBy("part").applyInArrow(_match(None, wanted), pair).drop("more")
         rest = every.join(open_lines, ["doc", "line"], "left_semi").distinct()
         rest = written(rest.join(pairs, rest.columns, "left_anti"), "candidate-pairs")
