@@ -3,8 +3,9 @@
 ``development`` and ``validation`` come from the outer holdout H(0.1, 1) of the
 joined ratings, with uncovered held-out rows given back to development. ``train``
 and ``test`` come from the inner holdout H(0.2, 2) of development, with uncovered
-test rows dropped. Each split is checkpointed once, since every later step
-reads it.
+test rows dropped. A job that reads a split again and again writes it once, as
+Parquet, so that each step reads only the columns it needs; a job that reads it
+once writes nothing.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from halfstar.operators.catalog import enrich, with_features
 from halfstar.operators.effects import FACTORS, EffectModel, FitStats, SweepModel, fit_effect_grid, fit_effects, fit_stats
 from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep_curve
-from halfstar.operators.split import coverage_flags, holdout_flags, row_hash
+from halfstar.operators.split import coverage_flags, holdout_flags
 from halfstar.sources import tables
-from halfstar.sources.storage import cached, checkpointed, spread
+from halfstar.sources.storage import checkpointed, written
 from halfstar.sources.versions import append_version, read_version
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
@@ -51,23 +52,17 @@ def label_outer(flagged: DataFrame) -> DataFrame:
 
 def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str | None = None) -> DataFrame:
     """Flag ``rows`` with the holdout H(fraction, seed), label them with ``label``
-    and materialize the result once: appended as a new version of the snapshot
-    at ``path`` (partitioned by split) when given, else checkpointed.
+    and write the result once: appended as a new version of the snapshot at
+    ``path`` (partitioned by split) when given, else as a table of its own.
 
-    The holdout reads the rows three times (counts, boundary, flags) and the
-    labelling reads the flags three times (kept keys, held rows, kept rows), so
-    the rows are hashed once into a cached frame that is released after the
-    write.
+    The rows are read several times (counts, boundary, kept keys, labels), but
+    only the last of these passes reads more than ids, ratings and times.
     """
-    keyed = cached(rows.withColumn("_h", row_hash(seed)))
-    try:
-        labelled = label(holdout_flags(keyed, fraction, seed))
-        if path is None:
-            return checkpointed(labelled)
-        version = append_version(labelled, path, ("split",))
-        return read_version(rows.sparkSession, path, version).select(*RATING_COLUMNS, "split")
-    finally:
-        keyed.unpersist()
+    labelled = label(holdout_flags(rows, fraction, seed))
+    if path is None:
+        return written(labelled, "split")
+    version = append_version(labelled, path, ("split",))
+    return read_version(rows.sparkSession, path, version).select(*RATING_COLUMNS, "split")
 
 
 def uncovered_rows(joined: DataFrame, fraction: float = OUTER[0], seed: int = OUTER[1]) -> DataFrame:
@@ -126,7 +121,7 @@ class Analysis:
     @cached_property
     def outer(self) -> DataFrame:
         """Joined ratings with split 'development' or 'validation', written once:
-        to the snapshot folder when one is given, else checkpointed."""
+        to the snapshot folder when one is given."""
         if self._outer is not None:
             return self._outer
         return labelled_split(self.joined.select(*RATING_COLUMNS), *OUTER, label_outer, self._snapshot)
@@ -135,13 +130,18 @@ class Analysis:
     def development(self) -> DataFrame:
         return self.outer.where(F.col("split") == "development").select(*RATING_COLUMNS)
 
+    @cached_property
+    def development_plan(self) -> DataFrame:
+        """The same rows as ``development``, but not written: for jobs that read them once."""
+        return split_outer(self.joined).where(F.col("split") == "development").select(*RATING_COLUMNS)
+
     @cached_property
     def validation(self) -> DataFrame:
         return self.outer.where(F.col("split") == "validation").select(*RATING_COLUMNS)
 
     @cached_property
     def inner(self) -> DataFrame:
-        """Development rows with split 'train' or 'test' (checkpointed)."""
+        """Development rows with split 'train' or 'test', written once."""
         return labelled_split(self.development.select(*RATING_COLUMNS), *INNER, label_inner)
 
     @cached_property

@@ -81,7 +81,7 @@ def histogram(df: DataFrame, column: str = "rating", width: float = HISTOGRAM_WI
 
 def table_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development's columns in order with their types and its row count."""
-    return structure(Analysis(spark, data_dir).development)
+    return structure(Analysis(spark, data_dir).development_plan)
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,41 +91,41 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct movies and users of development."""
-    dev = Analysis(spark, data_dir).development
+    dev = Analysis(spark, data_dir).development_plan
     return dev.agg(distinct_with_null("item_id").alias("n_items"), distinct_with_null("user_id").alias("n_users"))
 
 
 def title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings per exact title, in popularity order."""
-    return counts_by(Analysis(spark, data_dir).development, "title")
+    return counts_by(Analysis(spark, data_dir).development_plan, "title")
 
 
 def genre_combination_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings per whole genre string, as the genre factor sees it."""
-    return counts_by(Analysis(spark, data_dir).development, "genres")
+    return counts_by(Analysis(spark, data_dir).development_plan, "genres")
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings per single genre name."""
-    return genre_counts(Analysis(spark, data_dir).development)
+    return genre_counts(Analysis(spark, data_dir).development_plan)
 
 
 def top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated development titles, every title tied at the cutoff kept."""
-    dev = Analysis(spark, data_dir).development
+    dev = Analysis(spark, data_dir).development_plan
     counts = dev.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     return top_with_ties(counts, "n", 10).select("title", "n", "rank")
 
 
 def rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest development rating."""
-    dev = Analysis(spark, data_dir).development
+    dev = Analysis(spark, data_dir).development_plan
     return dev.agg(F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development ratings in bins of width 0.25, empty bins included."""
-    return histogram(Analysis(spark, data_dir).development)
+    return histogram(Analysis(spark, data_dir).development_plan)
 
 
 def explore_development(spark: SparkSession, data_dir: str) -> DataFrame:

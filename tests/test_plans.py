@@ -56,6 +56,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double,rated_at:bigint>" in text
     text = plan_text(profiling.rating_range(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in text
+    # Straight from the two tables, without a copy of the log and without titles or genres.
+    assert "ratings.parquet" in text and "title" not in text and "genres" not in text
 
 
 def test_approximate_summaries_are_within_their_bounds(spark):
