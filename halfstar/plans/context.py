@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from halfstar.operators.catalog import enrich, with_features
 from halfstar.operators.effects import FACTORS, EffectModel, FitStats, SweepModel, fit_effect_grid, fit_effects, fit_stats
 from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep_curve
-from halfstar.operators.split import coverage_flags, holdout_flags
+from halfstar.operators.split import coverage_flags, holdout_flags, row_hash
 from halfstar.sources import tables
-from halfstar.sources.storage import checkpointed, written
+from halfstar.sources.storage import cached, checkpointed, written
 from halfstar.sources.versions import append_version, read_version
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
@@ -55,14 +55,18 @@ def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str
     and write the result once: appended as a new version of the snapshot at
     ``path`` (partitioned by split) when given, else as a table of its own.
 
-    The rows are read several times (counts, boundary, kept keys, labels), but
-    only the last of these passes reads more than ids, ratings and times.
+    The rows are read several times (counts, boundary, kept keys, labels), so
+    they are hashed once into a cached frame that is released after the write.
     """
-    labelled = label(holdout_flags(rows, fraction, seed))
-    if path is None:
-        return written(labelled, "split")
-    version = append_version(labelled, path, ("split",))
-    return read_version(rows.sparkSession, path, version).select(*RATING_COLUMNS, "split")
+    keyed = cached(rows.withColumn("_h", row_hash(seed)))
+    try:
+        labelled = label(holdout_flags(keyed, fraction, seed))
+        if path is None:
+            return written(labelled, "split")
+        version = append_version(labelled, path, ("split",))
+        return read_version(rows.sparkSession, path, version).select(*RATING_COLUMNS, "split")
+    finally:
+        keyed.unpersist()
 
 
 def uncovered_rows(joined: DataFrame, fraction: float = OUTER[0], seed: int = OUTER[1]) -> DataFrame:
