@@ -8,6 +8,33 @@ import numpy as np
 
 #: Attribute that says whether an element and what is in it belong to the main text.
 MARK = "data-main"
+#: Texts to fill pages with where no others are at hand, each a list of paragraphs.
+PARAGRAPHS = [
+    [
+        "The river rises in the hills north of the town and runs for some forty miles before it meets the sea.",
+        "In spring, when the snow melts, it floods the meadows on both banks. Farmers have long built their barns on "
+        "higher ground, and the old road follows the edge of the valley, well above the water.",
+        "A stone bridge was finished in the last century. It has three arches, of which the middle one is the widest.",
+    ],
+    [
+        "Bread needs only flour, water, salt and time. Most loaves that fail were hurried, not badly mixed.",
+        "Leave the dough in a cool place overnight. By morning it should have doubled, and its surface should be full of "
+        "small bubbles. Fold it a few times, shape it, and let it rest again while the oven gets hot. A heavy pot with a lid "
+        "keeps the steam in, which gives a thin and crisp crust.",
+        "Wait until the loaf is cold before you cut it.",
+    ],
+    [
+        "The committee met on Tuesday to discuss the new timetable, which had drawn many complaints.",
+        "Trains will run every twenty minutes on weekdays, the chair said, but the last one will leave earlier than before.",
+        "Several members asked for a later service on Saturdays. A decision is expected next month.",
+        "Until then, tickets that were bought in advance stay valid on all lines.",
+    ],
+    [
+        "Most birds that spend the summer here leave in September. They travel at night, find their way by the stars, and "
+        "rest during the day in reeds and hedges. Some of them cross the desert without a stop, a flight of two days.",
+        "Those that stay live on seeds and berries, and gather in large flocks when it gets cold.",
+    ],
+]
 
 
 def labelled_page(texts: list[list[str]], rng: np.random.Generator) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from halfstar.llm.batches import add_columns
 from halfstar.llm.boosting import BoostedTrees, fit_trees
 from halfstar.llm.dom import TEXT, Tree, attribute_words
-from halfstar.llm.layouts import MARK, labelled_page
+from halfstar.llm.layouts import MARK, PARAGRAPHS, labelled_page
 from halfstar.sources.tables import table_path
 
 #: Words in attributes that tell what an element is for.
@@ -44,6 +44,8 @@ TAGS = {
 }
 #: Pages whose texts fill the training layouts.
 TRAINING_PAGES = 400
+#: Characters of a page that are read for training.
+TRAINING_CHARS = 50_000
 
 _PURPOSE_BIT = {w: 1 << i for i, words in enumerate(PURPOSES.values()) for w in words.split()}
 _TAG_BIT = {w: 1 << (len(PURPOSES) + i) for i, words in enumerate(TAGS.values()) for w in words.split()}
@@ -137,11 +139,10 @@ def decode(tree: Tree, odds: list[float]) -> list[bool]:
 
 def train(texts: list[list[str]], seed: int = 11) -> BoostedTrees:
     """Fit the trees on generated layouts whose main text is known by construction, filled
-    with the given paragraphs. An element is wanted if it holds any main text."""
+    with the given paragraphs, or with PARAGRAPHS if there are none. An element is wanted if
+    it holds any main text."""
     rng = np.random.default_rng(seed)
-    trees = [Tree(labelled_page(texts, rng)) for _ in range(TRAINING_PAGES if texts else 0)]
-    if not trees:
-        return BoostedTrees(0.0, np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)))
+    trees = [Tree(labelled_page(texts or PARAGRAPHS, rng)) for _ in range(TRAINING_PAGES)]
     wanted: list[bool] = []
     for tree in trees:
         main = [False] * len(tree.tag)
@@ -169,14 +170,22 @@ def extract(model: BoostedTrees, reader: Reader, pages: list[str]) -> list[str]:
     return texts
 
 
-def fit(pages: DataFrame, html_col: str = "html") -> BoostedTrees:
-    """Train with the paragraphs of about TRAINING_PAGES different pages of at most 50,000
-    characters, chosen by hash."""
-    rows = pages.select(html_col).where(F.length(html_col).between(1, 50_000))
-    place = F.pmod(F.xxhash64(html_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = sorted(rows.where(place < TRAINING_PAGES / max(rows.count(), 1)).distinct().collect())
+def training_texts(pages: DataFrame, html_col: str = "html") -> list[list[str]]:
+    """The paragraphs of about TRAINING_PAGES different pages, chosen by hash, from the first
+    TRAINING_CHARS characters of each. Copies of a page count once."""
+    rows = pages.select(html_col).where(F.length(html_col) > 0)
+    key = F.xxhash64(html_col)
+    different = rows.agg(F.approx_count_distinct(key)).first()[0]
+    place = F.pmod(key, F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = rows.where(place < TRAINING_PAGES / max(different, 1))
+    sample = sorted(chosen.select(F.substring(html_col, 1, TRAINING_CHARS)).distinct().collect())
     texts = [[t for t in Tree(r[0]).text if len(t) > 40] for r in sample]
-    return train([t for t in texts if t])
+    return [t for t in texts if t]
+
+
+def fit(pages: DataFrame, html_col: str = "html") -> BoostedTrees:
+    """Train with the pages' own paragraphs, or built-in ones if they have none."""
+    return train(training_texts(pages, html_col))
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html") -> DataFrame:

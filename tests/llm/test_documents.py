@@ -73,6 +73,22 @@ def test_main_text_leaves_out_what_surrounds_an_article():
     assert got[1] == ""
 
 
+def test_training_counts_copies_of_a_page_once(spark):
+    page = "<p>Paragraph {} of a page that is copied hundreds of times, as front pages are.</p>"
+    pages = spark.range(6000).selectExpr("id % 12 as n").toPandas()["n"]
+    texts = main_text.training_texts(spark.createDataFrame([(page.format(n),) for n in pages], "html string"))
+    assert len(texts) == 12
+
+
+def test_main_text_of_tables_with_only_long_or_only_terse_pages(spark):
+    article = "<nav><a href=/>Home</a></nav><article><p>{}</p></article><footer>&copy; me</footer>"
+    long = " ".join(f"Sentence {i} of a long text, which goes on." for i in range(2000))
+    for text in (long, "Closed today, open again on Monday."):
+        pages = spark.createDataFrame([(article.format(text),), (None,)], "html string")
+        got = main_text.extract_main_text(pages, main_text.fit(pages)).collect()
+        assert [r.text for r in got] == [text, ""]
+
+
 def test_files_inherit_the_nearest_licence(spark):
     files = [
         ("r/LICENSE", "The MIT License (MIT)\n\nmore"),
