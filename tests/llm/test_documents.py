@@ -4,6 +4,8 @@ made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import pathlib
+import textwrap
 
 import numpy as np
 
@@ -107,3 +109,19 @@ def test_files_inherit_the_nearest_licence(spark):
     assert got["r/a/b/c/z.py"] == ("GPL-3.0", "directory", "r/a/b")
     assert got["q/x.py"] == got["top.txt"] == got[None] == (None, None, None)
     assert len(rows) == len(files)
+
+
+def test_whole_licence_texts_and_headers(spark):
+    folder = pathlib.Path(licenses.__file__).parent / "license_texts"
+    body = {p.stem: p.read_text().split("\n\n", 1)[1] for p in folder.glob("*.txt")}  # without the title
+    files = [(f"{name}/{kind}", text) for name, text in body.items() for kind, text in (("LICENSE", text), ("x.py", "x = 1"))]
+    for name, text in licenses.HEADERS.items():
+        lines = textwrap.wrap(" ".join(text.split()), 60)
+        files.append((f"{name}/hash.py", "#!/bin/python\n# Copyright 2020 A. Nobody\n#\n# " + "\n# ".join(lines) + "\n\nx = 1"))
+        files.append((f"{name}/block.c", "/*\n" + "\n".join(lines) + "\n*/\nint x;"))
+        files.append((f"{name}/quoted.py", '"""' + "\n".join(lines) + '"""\nx = 1'))
+    prose = "The house of the family is in the middle of the town, and the garden behind it is open to all. " * 50
+    files += [("prose/COPYING", prose), ("prose/y.py", "# " + prose)]
+    rows = licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    wrong = [r for r in rows if r.license != (None if r.path.startswith("prose") else r.path.split("/")[0])]
+    assert len(rows) == len(files) and not wrong
