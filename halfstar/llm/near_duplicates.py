@@ -5,7 +5,8 @@ sends a Poisson stream of arrivals, as fast as its weight, to random registers;
 keeps the shingle that arrived first. Two documents agree in a register with their
 probability Jaccard similarity. Streams end as soon as they can't be first anywhere.
 Bands of registers make buckets, and pairs that meet in a bucket are verified on their
-whole shingle sets.
+whole shingle sets. The similarity of these sets, without weights, says what a near duplicate
+is; so texts that repeat shingles are also sketched with each shingle counted once.
 """
 
 from __future__ import annotations
@@ -74,10 +75,16 @@ def buckets(signature: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            *found, keys = shingles(texts_of(part, "text"))
-            numbers = buckets(signatures(*found, part.num_rows))
-            edges = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS)
-            lists = pa.ListArray.from_arrays(edges, pa.array(numbers.ravel()))
+            text, shingle, weight, keys = shingles(texts_of(part, "text"))
+            numbers = buckets(signatures(text, shingle, weight, part.num_rows))
+            # Where no shingle repeats, both sketches are the same.
+            repeats = np.unique(text[weight > 1])
+            own = np.isin(text, repeats)
+            once = np.searchsorted(repeats, text[own]), shingle[own], np.ones(own.sum())
+            numbers = np.concatenate([numbers, buckets(signatures(*once, len(repeats)))])
+            owner = np.concatenate([np.arange(part.num_rows), repeats])
+            edges = np.cumsum([0, *np.bincount(owner, minlength=part.num_rows) * BANDS]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(numbers[np.argsort(owner, kind="stable")].ravel()))
             columns = [part.column("id"), pa.array(keys[:, 0]), pa.array(keys[:, 1]), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "words_a", "words_b", "buckets"])
 
@@ -168,7 +175,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     distinct = written(
         sketches.groupBy(*words).agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")), "distinct-texts"
     )
-    member = distinct.where("node is not null").select("node", F.explode("buckets").alias("bucket"))
+    member = distinct.where("node is not null").select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
     shared = written(member.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
     member = written(member.join(shared, "bucket"), "bucket-members")
 

@@ -89,6 +89,15 @@ def test_classes_hold_every_link(spark, documents, monkeypatch, small_bucket):
     assert got == root
 
 
+def test_a_text_that_repeats_a_passage_is_found(spark):
+    texts = []
+    for _ in range(20):
+        base = words(90)
+        texts += [" ".join(base), " ".join(base[:10] * 60 + base[10:])]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in rows.collect())
+
+
 def test_one_document_of_each_class_stays(spark, documents):
     docs = spark.createDataFrame([(i, t, 1) for i, t in documents], "doc_id long, text string, class_id int")
     kept = near_duplicates.drop_near_duplicates(docs)
