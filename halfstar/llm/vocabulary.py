@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 #: The 32,000-piece tokenizer's file name in the tokenizer folder.
 PIECE_MODEL = "piece_bpe_32k.model"
+#: The lower-casing 49,000-piece tokenizer and the byte-level 50,000-piece tokenizer.
+WORD_MODEL = "word_bpe_49k.json"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 #: Kinds of piece in a tokenizer file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
