@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ _SECOND_IDS = 1 << 31
 _FLUSH_AT = 4_000_000
 
 
-def byte_level_tokens(model: bytes) -> tuple[Callable[[], WordIds], pa.BinaryArray]:
+def byte_level_tokens(model: bytes) -> tuple[WordIds, pa.BinaryArray]:
     """Encoder of words with a leading space, and each token's bytes, for a byte-level
     tokenizer. Special tokens are not looked for: their strings are ordinary text."""
     vocabulary = json.loads(model)
@@ -47,34 +48,33 @@ def byte_level_tokens(model: bytes) -> tuple[Callable[[], WordIds], pa.BinaryArr
         if i not in special:
             surfaces[i] = bytes(byte_of[c] for c in token)
 
-    def encoder() -> WordIds:
-        tokenizer = library_tokenizer(model)
-        tokenizer.encode_special_tokens = True
-        merges, characters = tokenizer.model, dict(enumerate(byte_characters()))
+    tokenizer = library_tokenizer(model)
+    tokenizer.encode_special_tokens = True
+    merges, characters = tokenizer.model, dict(enumerate(byte_characters()))
 
-        def encode(word: str) -> list[int]:
-            if word.isalpha():
-                return [t.id for t in merges.tokenize(f" {word}".encode().decode("latin-1").translate(characters))]
-            return tokenizer.encode(f" {word}", add_special_tokens=False).ids
+    def encode(word: str) -> list[int]:
+        if word.isalpha():
+            return [t.id for t in merges.tokenize(f" {word}".encode().decode("latin-1").translate(characters))]
+        return tokenizer.encode(f" {word}", add_special_tokens=False).ids
 
-        return WordIds(encode)
+    return WordIds(encode), pa.array(surfaces, pa.binary())
 
-    return encoder, pa.array(surfaces, pa.binary())
 
-
-def piece_tokens(model: bytes) -> tuple[Callable[[], WordIds], pa.BinaryArray]:
+def piece_tokens(model: bytes) -> tuple[WordIds, pa.BinaryArray]:
     """The same for a tokenizer that marks white space and puts one space before a text."""
+    import sentencepiece
+
     pieces = read_pieces(model)
     mark = next(i for i, p in enumerate(pieces) if p.text == "▁")
     surfaces = [bytes([int(p.text[3:5], 16)]) if p.kind == BYTE else p.text.replace("▁", " ").encode() for p in pieces]
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return WordIds(lambda word: processor.encode(word) if word else [mark]), pa.array(surfaces, pa.binary())
 
-    def encoder() -> WordIds:
-        import sentencepiece
-
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return WordIds(lambda word: processor.encode(word) if word else [mark])
 
-    return encoder, pa.array(surfaces, pa.binary())
+@lru_cache(maxsize=1)
+def _sides(first: bytes, second: bytes) -> list[tuple[WordIds, pa.BinaryArray]]:
+    """Both tokenizers. A process keeps the words it knows for its later tasks."""
+    return [byte_level_tokens(first), piece_tokens(second)]
 
 
 def _lists(ids: list[bytes]) -> pa.ListArray:
@@ -188,8 +188,7 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes, text_col: str
     models = spark.sparkContext.broadcast((first, second))
 
     def make():
-        first, second = models.value
-        sides = [(encoder(), surfaces) for encoder, surfaces in (byte_level_tokens(first), piece_tokens(second))]
+        sides = _sides(*models.value)
 
         def compute(texts: list[str]) -> list:
             found = align(texts, sides)

@@ -10,10 +10,12 @@ pieces by their rank among pieces of the same length.
 from __future__ import annotations
 
 import heapq
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from halfstar.sources.tables import table_path
 _BYTES_PER_ID = 4
 #: Pieces of one length are told apart by rank; no corpus has more pieces than this.
 _MOST_RANKS = 1 << 48
+_LETTERS_OR_OTHERS = re.compile(r"[^\W\d_]+|[\W\d_]+")
 
 
 @dataclass(frozen=True)
@@ -85,21 +88,28 @@ def plan_packs(lengths: dict[int, int], size: int) -> PackPlan:
     return PackPlan(np.array(placed, np.int64).reshape(-1, 5), np.array(gaps, np.int64).reshape(-1, 4))
 
 
+@lru_cache(maxsize=1)
 def word_encoder(model: bytes) -> WordIds:
     """Ids of words under a byte-level tokenizer that lower-cases words and never joins
-    letters with other characters. Latin words go straight to the merges; everything else,
-    special tokens included, takes the library's whole way."""
+    letters with other characters, contractions aside. Latin letters go straight to the
+    merges; everything else, special tokens included, takes the library's whole way. A
+    process keeps the words it knows for its later tasks."""
     tokenizer = library_tokenizer(model)
     merges, characters = tokenizer.model, dict(enumerate(byte_characters()))
 
-    def encode(word: str) -> list[int]:
+    def encode(word: str) -> Iterable[int]:
         lowered = word.lower()
         if lowered.isalpha() and max(lowered) < "ɐ":
             spelt = lowered.encode().decode("latin-1").translate(characters)
             return [token.id for token in merges.tokenize(spelt)]
+        if word and max(word) < "ɐ" and "'" not in word and "<|" not in word:
+            parts = _LETTERS_OR_OTHERS.findall(word)
+            if len(parts) > 1:
+                return memoryview(words.join(parts)).cast("I")
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordIds(encode)
+    words = WordIds(encode)
+    return words
 
 
 def encoded_pieces(rows: DataFrame, model: bytes, end_id: int, size: int) -> DataFrame:

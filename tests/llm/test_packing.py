@@ -15,7 +15,7 @@ from halfstar.llm.word_ids import library_tokenizer
 
 TEXTS = [
     "", None, " ", "a  b", "Don't STOP, Élan!", "x<|endoftext|>y <|startoftext|>", "İstanbul ΣΑΣ ſtraße été",
-    "tab\tand\nline 1234", "日本語 テスト 😀", "\x1c odd　space", "word " * 700, "the cat sat", "the cat sat",
+    "tab\tand\nline 1234", "日本語 テスト 😀", "\x1c odd　space", "x²½1_a-b(İ.)é́, l'été's; ¿qué? <|x|> end.", "word " * 700, "the cat sat", "the cat sat",
 ]
 
 
