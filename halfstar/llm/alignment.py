@@ -203,7 +203,7 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes, text_col: str
     fields = [T.StructField(name, T.LongType()) for name in names]
     fields += [T.StructField("groups_sha256", T.StringType()), T.StructField("links", T.ArrayType(T.LongType()))]
     kept = docs.drop("n_best", "count_sum", "row_key")
-    aligned = add_columns(kept, text_col, fields, make).drop(text_col)
+    aligned = add_columns(kept, text_col, fields, make, slice_bytes=1 << 20).drop(text_col)
     aligned = written(aligned.withColumn("row_key", F.monotonically_increasing_id()), "aligned")
 
     pairs = _counted(aligned).withColumn("second", F.col("pair") % _SECOND_IDS)

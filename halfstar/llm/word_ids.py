@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 _BOUNDARY = re.compile(r"(?<=\S) ")
 _AFTER_SPACE = re.compile(r"\s ")
 #: Words a process remembers before it starts afresh, which bounds its memory.
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 
 
 def words_of(text: str) -> list[str]:
