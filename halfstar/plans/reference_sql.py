@@ -535,7 +535,54 @@ UNION ALL SELECT user_id, item_id, rating, rated_at, 'file' FROM reasons WHERE r
 UNION ALL SELECT user_id, item_id, rating, CAST(epoch(rated_ts) AS BIGINT), 'feed' FROM parsed_firsts
   WHERE rating IS NOT NULL AND rated_ts IS NOT NULL"""
 
+# Catalog movies rated in development, with the part of their score that all users share.
+_CATALOG_SCORES = f"""cat AS (
+  SELECT m.item_id, i.n, (SELECT mu FROM e_mu) + i.b + g.b + y.b AS shared
+  FROM (SELECT *, {RELEASE_YEAR} AS release_year FROM movies) m JOIN e_item i ON m.item_id = i.k
+  JOIN e_genres g ON m.genres IS NOT DISTINCT FROM g.k JOIN e_year y ON m.release_year IS NOT DISTINCT FROM y.k
+)"""
+
+RECOMMEND_MOVIES = f"""WITH {OUTER},
+{_features('fdev', 'development')},
+{_effects('fdev', '4.75')},
+{_CATALOG_SCORES},
+open AS (
+  SELECT u.k AS user_id, c.item_id, c.shared + u.b AS score,
+         row_number() OVER (PARTITION BY u.k ORDER BY round(c.shared, 9) DESC, c.item_id) AS rank
+  FROM e_user u CROSS JOIN cat c
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.k AND r.item_id = c.item_id)
+)
+SELECT user_id, rank, item_id, score FROM open WHERE rank <= 10"""
+
+EVALUATE_RECOMMENDATIONS = f"""WITH {OUTER},
+{_features('fdev', 'development')},
+{_effects('fdev', '4.75')},
+{_CATALOG_SCORES},
+open AS (
+  SELECT u.k AS user_id, c.*,
+         EXISTS (SELECT 1 FROM validation v WHERE v.user_id = u.k AND v.item_id = c.item_id AND v.rating >= 4) AS liked
+  FROM e_user u CROSS JOIN cat c
+  WHERE NOT EXISTS (SELECT 1 FROM development r WHERE r.user_id = u.k AND r.item_id = c.item_id)
+),
+lists AS (
+  SELECT 'model' AS method, user_id, liked,
+         row_number() OVER (PARTITION BY user_id ORDER BY round(shared, 9) DESC, item_id) AS rank FROM open
+  UNION ALL
+  SELECT 'popular', user_id, liked, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) FROM open
+),
+users AS (
+  SELECT method, user_id, count(*) AS n, count(*) FILTER (WHERE rank <= 10) AS hits,
+         coalesce(sum(1 / log2(rank + 1)) FILTER (WHERE rank <= 10), 0) AS gain
+  FROM lists WHERE liked GROUP BY method, user_id
+)
+SELECT method, count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END)::DOUBLE AS hit_rate,
+       avg(hits / n) AS recall,
+       avg(gain / list_sum(list_transform(range(1, least(n, 10) + 1), lambda i: 1 / log2(i + 1)))) AS ndcg
+FROM users GROUP BY method"""
+
 QUERIES: dict[str, str] = {
+    "recommend_movies": RECOMMEND_MOVIES,
+    "evaluate_recommendations": EVALUATE_RECOMMENDATIONS,
     "test_predictions": TEST_PREDICTIONS,
     "error_by_user_activity": ERROR_BY_USER_ACTIVITY,
     "final_validation": FINAL_VALIDATION,
