@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import clamp, score_band
+from halfstar.operators import joint_effects
 from halfstar.operators.catalog import with_features
 from halfstar.operators.effects import FACTORS, GENRES, ITEM, MONTH, USER, YEAR, EffectModel, fit_effects
 from halfstar.operators.evaluate import (
@@ -18,7 +19,7 @@ from halfstar.operators.ranking import top_with_ties
 from halfstar.operators.split import holdout_flags
 from halfstar.plans.context import FINAL_PENALTY, RATING_COLUMNS, Analysis
 from halfstar.sources.storage import workspace
-from halfstar.sources.versions import append_version, complete_versions, newest_version
+from halfstar.sources.versions import append_version, complete_versions, newest_version, read_version
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +186,17 @@ def fit_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Analysis(spark, data_dir)
     model = a.final_model(FINAL_PENALTY)
     path = workspace(spark, data_dir, "final_model")
-    save_model(model, path)
-    return load_model_rows(spark, path).select("factor", "level", "effect", "n")
+    version = save_model(model, path)
+    return read_version(spark, path, version).select("factor", "level", "effect", "n")
+
+
+def fit_joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit all five effects of the final model together on development and save the model."""
+    a = Analysis(spark, data_dir)
+    model = joint_effects.fit_joint_effects(a.development_features, FINAL_PENALTY, a.development_stats.mean)
+    path = workspace(spark, data_dir, "joint_model")
+    version = save_model(model, path)
+    return read_version(spark, path, version).select("factor", "level", "effect", "n")
 
 
 def _final_scores(a: Analysis, penalty: float) -> DataFrame:

@@ -535,6 +535,24 @@ UNION ALL SELECT user_id, item_id, rating, rated_at, 'file' FROM reasons WHERE r
 UNION ALL SELECT user_id, item_id, rating, CAST(epoch(rated_ts) AS BIGINT), 'feed' FROM parsed_firsts
   WHERE rating IS NOT NULL AND rated_ts IS NOT NULL"""
 
+SIMILAR_MOVIES = f"""WITH latest AS ({LATEST_RATING_PER_PAIR}),
+c AS (SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS v FROM latest),
+norms AS (SELECT item_id, sum(v * v) AS s FROM c GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS similar_item_id, sum(a.v * b.v) AS dot, count(*) AS n_common
+  FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2
+),
+scored AS (
+  SELECT p.item_id, similar_item_id, dot / sqrt(x.s * y.s) AS similarity, n_common
+  FROM pairs p JOIN norms x ON p.item_id = x.item_id JOIN norms y ON p.similar_item_id = y.item_id
+  WHERE x.s > 0 AND y.s > 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id) AS rank
+  FROM scored WHERE round(similarity, 9) > 0
+)
+SELECT item_id, rank, similar_item_id, similarity, n_common FROM ranked WHERE rank <= 10"""
+
 # Catalog movies rated in development, with the part of their score that all users share.
 _CATALOG_SCORES = f"""cat AS (
   SELECT m.item_id, i.n, (SELECT mu FROM e_mu) + i.b + g.b + y.b AS shared
@@ -581,6 +599,7 @@ SELECT method, count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END
 FROM users GROUP BY method"""
 
 QUERIES: dict[str, str] = {
+    "similar_movies": SIMILAR_MOVIES,
     "recommend_movies": RECOMMEND_MOVIES,
     "evaluate_recommendations": EVALUATE_RECOMMENDATIONS,
     "test_predictions": TEST_PREDICTIONS,
