@@ -158,18 +158,28 @@ def fit_joint_effects(rows: DataFrame, penalty: float, mean: float, tolerance: f
         result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
         return result
 
-    # Without users the problem is as small as the catalog, so it is solved outright to
-    # point each step the right way.
-    diagonal = levels.gather(levels.counts) + penalty
+    # Without users the problem is as small as the catalog, so it is solved outright to point
+    # each step the right way. Movies again follow from the rest: left in, they would let a
+    # genre's effect and those of its movies cancel out, which takes a search very long.
+    n_items = len(levels.values["item_id"])
+    movies = levels.gather(levels.counts)[:n_items] + penalty
+    of_movies = np.zeros(len(levels.counts))
+    of_movies[:n_cells] = levels.counts[:n_cells] / movies[levels.cells["item_id"][1]]
+    diagonal = levels.gather(levels.counts * (1 - of_movies))[n_items:] + penalty
+
+    def normal(movie: np.ndarray, others: np.ndarray) -> np.ndarray:
+        x = np.concatenate([movie, others])
+        return levels.gather(levels.counts * levels.spread(x)) + penalty * x
 
     def without_users(rest: np.ndarray) -> np.ndarray:
-        close = 1e-20 * (rest @ (rest / diagonal))
-        return conjugate_gradients(
-            lambda x: levels.gather(levels.counts * levels.spread(x)) + penalty * x,
-            rest,
-            lambda r: r / diagonal,
-            lambda _, r: r @ (r / diagonal) <= close,
-        )
+        def apply(others: np.ndarray) -> np.ndarray:
+            image = normal(np.zeros(n_items), others)
+            return image[n_items:] - normal(image[:n_items] / movies, np.zeros_like(others))[n_items:]
+
+        lacking = rest[n_items:] - normal(rest[:n_items] / movies, np.zeros(len(rest) - n_items))[n_items:]
+        enough = 1e-16 * (lacking @ (lacking / diagonal))
+        others = conjugate_gradients(apply, lacking, lambda r: r / diagonal, lambda _, r: r @ (r / diagonal) <= enough)
+        return np.concatenate([(rest[:n_items] - normal(np.zeros(n_items), others)[:n_items]) / movies, others])
 
     target = levels.gather(summed(None))
     squares = rows.agg(F.sum((F.col("rating") - mean) ** 2)).first()[0] or 0.0
