@@ -414,6 +414,11 @@ SELECT source_file, line_no, user_id, item_id, rating, rated_at FROM reasons WHE
 QUARANTINE_SUMMARY = f"""WITH {RATING_LINE_FIELDS}
 SELECT source_file, reason, count(*) AS n_lines FROM reasons WHERE reason IS NOT NULL GROUP BY 1, 2"""
 
+LOAD_NEW_RATING_FILES = f"""WITH {RATING_LINE_FIELDS}
+SELECT l.source_file, count(*) AS n_lines, count(*) FILTER (WHERE l.t <> '' AND r.reason IS NULL) AS n_loaded,
+       count(r.reason) AS n_quarantined, count(*) FILTER (WHERE l.t = '') AS n_blank
+FROM lines l LEFT JOIN reasons r ON l.source_file = r.source_file AND l.line_no = r.line_no GROUP BY 1"""
+
 FILE_DELIVERIES = """SELECT source_file, sum(c) AS n_rows, count(*) AS n_lines, max(c) AS deliveries
 FROM (SELECT source_file, line_no, count(*) AS c FROM rating_lines GROUP BY 1, 2) GROUP BY 1"""
 
@@ -599,6 +604,7 @@ SELECT method, count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END
 FROM users GROUP BY method"""
 
 QUERIES: dict[str, str] = {
+    "load_new_rating_files": LOAD_NEW_RATING_FILES,
     "similar_movies": SIMILAR_MOVIES,
     "recommend_movies": RECOMMEND_MOVIES,
     "evaluate_recommendations": EVALUATE_RECOMMENDATIONS,

@@ -76,13 +76,13 @@ def refresh(movies: DataFrame, lines: DataFrame, catalog_path: str, quarantine_p
     catalog is replaced only once the new one is committed. Lines without a
     valid id are appended to ``quarantine_path`` the same way.
     """
-    from halfstar.sources.versions import append_version, newest_version
+    from halfstar.sources.versions import append_version, read_version
 
     parsed = written(parse_catalog_lines(lines), "catalog-lines")
     merged = merge_catalog(movies, parsed)
-    append_version(merged, catalog_path)
+    version = append_version(merged, catalog_path)
     append_version(
         lines.join(parsed.where(F.col("item_id").isNull()).select("line_no"), "line_no").select("line_no", "line"),
         quarantine_path,
     )
-    return newest_version(movies.sparkSession, catalog_path)
+    return read_version(movies.sparkSession, catalog_path, version)

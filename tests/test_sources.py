@@ -11,7 +11,15 @@ import pytest
 
 from halfstar.sources.catalog_lines import classify_changes, merge_catalog, parse_catalog_lines
 from halfstar.sources.feed import first_deliveries
-from halfstar.sources.rating_files import parse_rating_lines, read_rating_text, read_strict
+from halfstar.sources.rating_files import (
+    file_ledger,
+    load_new_lines,
+    loaded_rows,
+    parse_rating_lines,
+    quarantined_lines,
+    read_rating_text,
+    read_strict,
+)
 
 
 def test_catalog_lines(spark):
@@ -75,6 +83,36 @@ def test_rating_lines_reasons(spark):
     }
 
 
+def test_files_load_once_in_any_number_of_runs(spark, tmp_path):
+    # Made-up deliveries: one file comes in two parts and again, one only at last.
+    schema = "source_file string, line_no bigint, line string"
+    first = [("a", 1, "1::2::3.5::100"), ("a", 2, " \r"), ("b", 1, "oops")]
+    second = [("a", 1, "1::2::3.5::100"), ("a", 3, "1::3::4::101"), ("a", 3, "1::3::4::101")]
+    third = [*first, *second, ("c", 1, "2::2::7::100"), ("c", 2, "2::2::5::100")]
+
+    def run(rows, path):
+        load_new_lines(spark.createDataFrame(rows, schema), path)
+        return [
+            sorted(tuple(r) for r in read(spark, path).collect())
+            for read in (file_ledger, loaded_rows, quarantined_lines)
+        ]
+
+    whole = run(third, str(tmp_path / "whole"))
+    assert whole[0] == [("a", 3, 2, 0, 1), ("b", 1, 0, 1, 0), ("c", 2, 1, 1, 0)]
+    assert run(third, str(tmp_path / "whole")) == whole  # a second run adds nothing
+    path = str(tmp_path / "parts")
+    run(first, path)
+    # A run that is stopped before its write completes counts for nothing.
+    stopped = tmp_path / "stopped"
+    run(second, str(stopped))
+    left = next(stopped.glob("version=*"))
+    (left / "_SUCCESS").unlink()
+    left.rename(tmp_path / "parts" / left.name)
+    assert run([], path)[0] == [("a", 2, 1, 0, 1), ("b", 1, 0, 1, 0)]
+    run(second, path)
+    assert run(third, path) == whole
+
+
 def test_strict_reader_fails_on_a_bad_line(spark):
     good = spark.createDataFrame([("f", 1, "1::2::6::100"), ("f", 2, "")], "source_file string, line_no bigint, line string")
     assert [tuple(r) for r in read_strict(good).collect()] == [(1, 2, 6.0, 100)]
