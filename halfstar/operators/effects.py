@@ -207,9 +207,10 @@ def fit_effects(
 
 @dataclass
 class SweepModel:
-    """Effects for a grid of penalties at once: table columns ``e0..e{P-1}``."""
+    """Several fits of one model at once: table columns ``e0``, ``e1`` ... hold each fit's
+    effects, null where the fit had no rows of a level."""
 
-    mean: float
+    means: tuple[float | None, ...]
     penalties: tuple[float, ...]
     tables: tuple[EffectTable, ...]
 
@@ -221,27 +222,35 @@ class SweepModel:
             narrow = t.df.select("_k", F.col(f"e{i}").alias("effect"), "n")
             fits = t.rows * _row_bytes(t.df.schema["_k"].dataType, 1) <= BROADCAST_BYTES
             tables.append(EffectTable(t.factor, narrow, t.rows, fits))
-        return EffectModel(self.mean, float(penalty), tuple(tables), tuple(t.factor for t in self.tables))
+        return EffectModel(self.means[i], float(penalty), tuple(tables), tuple(t.factor for t in self.tables))
 
     def predictions(self, df: DataFrame, prefix: str = "p") -> DataFrame:
-        """``df`` with one prediction column ``<prefix><i>`` per penalty.
+        """``df`` with one prediction column ``<prefix><i>`` per fit.
 
-        Each table's effects are folded into the running predictions as soon as
-        it is joined, so a row never carries more than two sets of columns; the
+        Tables that need a shuffle are joined first, while rows are narrow. Each table's
+        effects are folded into the running predictions as soon as it is joined, so the
         plan stays under the field limit of whole-stage code generation.
         """
         width = len(self.penalties)
-        keep = list(df.columns)
-        out = df.select(*keep, *[F.lit(self.mean).alias(f"{prefix}{i}") for i in range(width)])
-        for t in self.tables:
-            side = t.df.select("_k", *[F.col(f"e{i}").alias(f"_e{i}") for i in range(width)])
+        keep = [F.col(c) for c in df.columns]
+        out = df
+        running = [_double(mean) for mean in self.means]
+        for t in sorted(self.tables, key=lambda t: t.broadcast):
+            side = t.df.selectExpr("_k", *[f"e{i} AS _e{i}" for i in range(width)])
             if t.broadcast:
                 side = F.broadcast(side)
             joined = out.join(side, out[t.factor.column].eqNullSafe(side["_k"]), "left")
-            out = joined.select(*keep, *[(F.col(f"{prefix}{i}") + F.col(f"_e{i}")).alias(f"{prefix}{i}") for i in range(width)])
+            out = joined.select(*keep, *[F.expr(f"{p} + _e{i} AS {prefix}{i}") for i, p in enumerate(running)])
+            running = [f"{prefix}{i}" for i in range(width)]
         return out
 
 
+def _double(x: float | None) -> str:
+    """A number as SQL text. Wide expressions are written as text, which is much faster to
+    hand to Spark than columns built piece by piece."""
+    return "CAST(NULL AS DOUBLE)" if x is None else f"{float(x)!r}D"
+
+
 def fit_effect_grid(
     fit_df: DataFrame,
     penalties: Sequence[float],
@@ -249,14 +258,17 @@ def fit_effect_grid(
     rating: str = "rating",
     broadcast_bytes: int = BROADCAST_BYTES,
     stats: FitStats | None = None,
+    within: Sequence[Column] | None = None,
 ) -> SweepModel:
     """Fit the model at every penalty of ``penalties`` in one pass per factor.
 
-    Each row carries one residual column per penalty, so the row count does not
-    grow with the grid; each stage is one ``groupBy`` with one sum per penalty.
-    Plain columns (rather than an array and lambdas) keep every step inside
-    generated code. The residual frame is written out only after a join that
-    could not be broadcast. Every point equals a separate fit at that penalty.
+    ``within[i]`` restricts the i-th fit to some of the rows. Every fit equals a separate
+    one of its rows at its penalty.
+
+    No rating carries the residuals of all fits. One factor, such as users, has by far the
+    most levels; without it, ratings fall into few cells of equal levels, and only cells
+    carry residuals. What its effects take from another factor's level is summed over pairs
+    of levels: effect times the number of ratings that share the two.
     """
     penalties = tuple(float(p) for p in penalties)
     if any(p < 0 for p in penalties):
@@ -265,30 +277,57 @@ def fit_effect_grid(
     factors = tuple(factors)
     if stats is None:
         stats = fit_stats(fit_df, [f.column for f in factors], rating)
-    mean = stats.mean
-    if mean is None:
+    if stats.mean is None:
         raise ValueError("the fit table has no ratings")
-    keys = [f.column for f in factors]
-    base = F.col(rating) - F.lit(mean)
-    frame = fit_df.select(*keys, *[base.alias(f"_r{i}") for i in range(width)])
+    # All fits share one count unless each has rows of its own.
+    groups = range(width) if within else range(1)
+    group_of = list(range(width)) if within else [0] * width
+    counts = [(F.count_if(within[g]) if within else F.count(F.lit(1))).alias(f"n{g}") for g in groups]
+    if within:
+        row = fit_df.agg(*[F.avg(F.when(within[g], F.col(rating))) for g in groups]).first()
+        means = tuple(row)
+    else:
+        means = (stats.mean,) * width
+    sums = [F.sum(F.when(within[g], F.col(rating)) if within else F.col(rating)).alias(f"s{g}") for g in groups]
+    numbers = [f"n{g}" for g in groups]
+    above_mean = [f"s{g} - n{g} * {_double(means[i])} AS v{i}" for i, g in enumerate(group_of)]
+    totals = [F.expr(f"sum({c}) AS {c}") for c in (*numbers, *[f"v{i}" for i in range(width)])]
+    many = max(factors, key=lambda f: stats.levels[f.column])
+    others = [f.column for f in factors if f != many]
+    cells = checkpointed(fit_df.groupBy(*others).agg(*counts, *sums)).selectExpr(*others, *numbers, *above_mean)
+
+    def effects_of(table: EffectTable) -> DataFrame:
+        side = table.df.selectExpr("_k AS _level", *[f"coalesce(e{i}, 0D) AS _e{i}" for i in range(width)])
+        return F.broadcast(side) if table.broadcast else side
+
+    def taken(factor: Factor, table: EffectTable) -> DataFrame:
+        """What the effects of ``table`` take from the ratings of each level of ``factor``."""
+        pairs = fit_df.groupBy(F.col(factor.column).alias("_k"), F.col(table.factor.column).alias("_other")).agg(*counts)
+        if factor == many and table.broadcast:
+            pairs = pairs.repartition("_k")  # then only narrow rows are shuffled
+        side = effects_of(table)
+        sums = [F.expr(f"sum(-n{g} * _e{i}) AS v{i}") for i, g in enumerate(group_of)]
+        shared = pairs.join(side, pairs["_other"].eqNullSafe(side["_level"])).groupBy("_k").agg(*sums)
+        return shared.selectExpr("*", *[f"0L AS {n}" for n in numbers])
+
     tables: list[EffectTable] = []
-    for j, factor in enumerate(factors):
-        grouped = frame.groupBy(F.col(factor.column).alias("_k")).agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(f"_r{i}").alias(f"_s{i}") for i in range(width)]
-        )
-        effects = grouped.select(
-            "_k", "n", *[(F.col(f"_s{i}") / (F.col("n") + F.lit(p))).alias(f"e{i}") for i, p in enumerate(penalties)]
-        )
+    for factor in factors:
+        if factor == many:
+            own = fit_df.groupBy(F.col(factor.column).alias("_k")).agg(*counts, *sums)
+            parts = own.selectExpr("_k", *numbers, *above_mean)
+            earlier = tables
+        else:
+            parts = cells.groupBy(F.col(factor.column).alias("_k")).agg(*totals)
+            earlier = [t for t in tables if t.factor == many]
+        for table in earlier:
+            parts = parts.unionByName(taken(factor, table))
+        total = parts.groupBy("_k").agg(*totals) if earlier else parts
+        fitted = [f"if(n{g} > 0, v{i} / (n{g} + {_double(p)}), NULL) AS e{i}" for i, (g, p) in enumerate(zip(group_of, penalties))]
+        effects = total.selectExpr("_k", f"greatest({', '.join(numbers)}, 0) AS n", *fitted)
         table = _finish_table(factor, effects, width, broadcast_bytes, stats.levels[factor.column])
         tables.append(table)
-        if j + 1 < len(factors):
-            side = table.df.select("_k", *[F.col(f"e{i}").alias(f"_e{i}") for i in range(width)])
-            if table.broadcast:
-                side = F.broadcast(side)
-            joined = frame.join(side, frame[factor.column].eqNullSafe(side["_k"]), "left")
-            frame = joined.select(*keys, *[(F.col(f"_r{i}") - F.col(f"_e{i}")).alias(f"_r{i}") for i in range(width)])
-            if not table.broadcast:
-                # Repeating this shuffle join in every later stage would cost more
-                # than writing the residuals once.
-                frame = checkpointed(frame)
-    return SweepModel(float(mean), penalties, tuple(tables))
+        if factor != many:
+            side = effects_of(table)
+            left = [f"v{i} - n{g} * _e{i} AS v{i}" for i, g in enumerate(group_of)]
+            cells = cells.join(side, cells[factor.column].eqNullSafe(side["_level"])).selectExpr(*others, *numbers, *left)
+    return SweepModel(means, penalties, tuple(tables))

@@ -3,12 +3,10 @@ choice of the best penalty."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.effects import FACTORS, EffectModel, Factor, SweepModel
+from halfstar.operators.effects import EffectModel, SweepModel
 
 # Method names of the model ladder, one per number of effects used (0 to 5).
 LADDER_METHODS = (
@@ -69,22 +67,23 @@ def ladder(model: EffectModel, test: DataFrame, label: str = "rating") -> DataFr
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def sweep_errors(model: SweepModel, df: DataFrame, label: str = "rating") -> DataFrame:
+    """Unclamped errors of each fit of ``model``: rows (position, penalty, sse, n_scored,
+    n_missing). A row is missing where one of its levels is absent from the fit."""
+    width = len(model.penalties)
+    scored = model.predictions(df.select(label, *[t.factor.column for t in model.tables]), "_p")
+    # A level is absent at every penalty or at none.
+    squares = [F.expr(f"sum(power(`{label}` - _p{i}, 2)) AS a{i}") for i in range(width)]
+    row = scored.agg(F.expr("count(*) AS n"), F.expr(f"count(`{label}` - _p0) AS known"), *squares)
+    fields = "{i} AS position, {p!r}D AS penalty, a{i} AS sse, known AS n_scored, n - known AS n_missing"
+    entries = [f"struct({fields.format(i=i, p=p)})" for i, p in enumerate(model.penalties)]
+    return row.selectExpr(f"inline(array({', '.join(entries)}))")
+
+
 def sweep_curve(model: SweepModel, test: DataFrame, label: str = "rating") -> DataFrame:
     """Unclamped test RMSE at each penalty of ``model``: rows (position, penalty, rmse)."""
-    width = len(model.penalties)
-    scored = model.predictions(test.select(label, *[t.factor.column for t in model.tables]), "_p")
-    null_pred = F.count_if(F.col("_p0").isNull() | F.col(label).isNull())
-    aggs = [F.avg(F.pow(F.col(label) - F.col(f"_p{i}"), 2)).alias(f"a{i}") for i in range(width)]
-    row = scored.agg(null_pred.alias("missing"), *aggs)
-    entries = [
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(p).alias("penalty"),
-            F.when(F.col("missing") == 0, F.sqrt(F.col(f"a{i}"))).alias("rmse"),
-        )
-        for i, p in enumerate(model.penalties)
-    ]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    rmse = F.when(F.col("n_missing") == 0, F.sqrt(F.col("sse") / F.col("n_scored")))
+    return sweep_errors(model, test, label).select("position", "penalty", rmse.alias("rmse"))
 
 
 def best_penalty(curve: DataFrame) -> DataFrame:
@@ -96,25 +95,3 @@ def best_penalty(curve: DataFrame) -> DataFrame:
         .select(F.col("penalty").cast("double"), F.col("rmse").cast("double"))
     )
 
-
-def sweep(
-    train: DataFrame,
-    test: DataFrame,
-    penalties: Sequence[float] = PENALTY_GRID,
-    factors: Sequence[Factor] = FACTORS,
-    chunk: int = 41,
-    stats=None,
-) -> DataFrame:
-    """Penalty curve (position, penalty, rmse), fitting ``chunk`` penalties per pass."""
-    from halfstar.operators.effects import fit_effect_grid
-
-    parts = []
-    for start in range(0, len(penalties), chunk):
-        grid = penalties[start : start + chunk]
-        model = fit_effect_grid(train, grid, factors, stats=stats)
-        curve = sweep_curve(model, test).withColumn("position", F.col("position") + F.lit(start))
-        parts.append(curve)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

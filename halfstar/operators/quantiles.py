@@ -156,6 +156,17 @@ def exact_quantiles(
     return out, info
 
 
+def lower_median(df: DataFrame, column: str) -> float | None:
+    """The value at position ceil(n / 2) of the n values of ``column`` in ascending order."""
+    x = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    stats = x.agg(F.count("x"), F.min("x"), F.max("x"), F.approx_count_distinct("x")).first()
+    n, low, high, distinct = stats
+    if n == 0:
+        return None
+    rank = (n + 1) // 2
+    return _select_ranks(x, [rank], low, high, 0, distinct, MAX_COLLECTED_VALUES, BUCKETS)[rank]
+
+
 def exact_quantiles_many(
     df: DataFrame,
     columns: Sequence[str],

@@ -146,11 +146,14 @@ def leaderboard(a: Analysis, curve_path: str | None = None) -> DataFrame:
     if curve_path:
         append_version(curve, curve_path)
     steps = ladder(a.ladder_model, a.test).select("step", "method", "rmse")
-    scored = _scored(a.regularized_model, a.test)
-    tuned = scored.agg(
-        rmse_summary_expr("prediction").alias("r7"),
-        rmse_summary_expr("clamped_prediction").alias("r8"),
-    ).select(
+    if a.best[0] is None:  # no penalty has a test RMSE, so neither has the tuned model
+        tuned = a.spark.range(1).select(*[F.lit(None).cast("double").alias(c) for c in ("r7", "r8")])
+    else:
+        tuned = _scored(a.regularized_model, a.test).agg(
+            rmse_summary_expr("prediction").alias("r7"),
+            rmse_summary_expr("clamped_prediction").alias("r8"),
+        )
+    tuned = tuned.select(
         F.explode(
             F.array(
                 F.struct(F.lit(7).alias("step"), F.lit(REGULARIZED_METHOD).alias("method"), F.col("r7").alias("rmse")),

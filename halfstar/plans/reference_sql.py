@@ -558,6 +558,79 @@ ranked AS (
 )
 SELECT item_id, rank, similar_item_id, similarity, n_common FROM ranked WHERE rank <= 10"""
 
+def _fits(fit: str, fits: str, rows: str) -> str:
+    """CTEs ``fits`` (id, penalty, part), ``f_mu`` and ``f_<factor>`` (id, k, b): one fit per
+    row of ``fits``, on the rows t of ``fit`` that meet ``rows`` for its row g."""
+    parts = [
+        f"fits AS ({fits})",
+        f"f_mu AS (SELECT g.id, avg(t.rating) AS mu FROM {fit} t JOIN fits g ON {rows} GROUP BY g.id)",
+    ]
+    for j, (name, key) in enumerate(STAGES):
+        joins = "".join(f" JOIN f_{n} _{n} ON _{n}.id = g.id AND t.{k} IS NOT DISTINCT FROM _{n}.k" for n, k in STAGES[:j])
+        residual = "t.rating - m.mu" + "".join(f" - _{n}.b" for n, _ in STAGES[:j])
+        parts.append(
+            f"f_{name} AS (SELECT g.id, t.{key} AS k, sum({residual}) / (count(*) + any_value(g.penalty)) AS b "
+            f"FROM {fit} t JOIN fits g ON {rows} JOIN f_mu m ON m.id = g.id{joins} GROUP BY g.id, t.{key})"
+        )
+    return ",\n".join(parts)
+
+
+def _scored_by_fits(src: str, rows: str) -> str:
+    """Rows s of ``src`` with the prediction of each fit g that meets ``rows``."""
+    joins = "".join(f" LEFT JOIN f_{n} _{n} ON _{n}.id = g.id AND s.{k} IS NOT DISTINCT FROM _{n}.k" for n, k in STAGES)
+    effects = "".join(f" + _{n}.b" for n, _ in STAGES)
+    return f"SELECT s.*, g.id, g.penalty, m.mu, m.mu{effects} AS pred FROM {src} s JOIN fits g ON {rows} JOIN f_mu m ON m.id = g.id{joins}"
+
+
+BACKTEST_BY_YEAR = f"""WITH {JOINED},
+{_features('feat', 'joined')},
+dated AS (SELECT *, year(make_timestamp(rated_at * 1000000)) AS y FROM feat WHERE rated_at IS NOT NULL),
+{_fits('dated', "SELECT DISTINCT y AS id, CAST(4.75 AS DOUBLE) AS penalty, y AS part FROM dated WHERE y > (SELECT min(y) FROM dated)", 't.y < g.part')},
+scored AS ({_scored_by_fits('dated', 's.y = g.part')})
+SELECT CAST(id AS INTEGER) AS year, count(pred) AS n_scored, count(*) FILTER (WHERE pred IS NULL) AS n_missing,
+       sqrt(avg(power(rating - {_clamp('pred')}, 2))) AS rmse,
+       sqrt(avg(power(rating - mu, 2)) FILTER (WHERE pred IS NOT NULL)) AS mean_only_rmse
+FROM scored GROUP BY id"""
+
+CROSS_VALIDATE_PENALTY = f"""WITH {OUTER},
+{_features('fdev', 'development')},
+folds AS (
+  SELECT *, CAST('0x' || substr(md5(concat_ws(':', '3', CAST(user_id AS VARCHAR), CAST(item_id AS VARCHAR),
+                                             CAST(rated_at AS VARCHAR))), 1, 8) AS BIGINT) % 5 AS fold FROM fdev
+),
+{_fits('folds', "SELECT f * 41 + i AS id, i * 0.25::DOUBLE AS penalty, f AS part FROM range(5) a(f), range(41) b(i)", 't.fold <> g.part')},
+curve AS (
+  SELECT penalty, sqrt(avg(power(rating - pred, 2))) AS rmse, count(pred) AS n_scored,
+         count(*) FILTER (WHERE pred IS NULL) AS n_missing
+  FROM ({_scored_by_fits('folds', 's.fold = g.part')}) GROUP BY penalty
+)
+SELECT *, row_number() OVER (ORDER BY round(rmse, 9) NULLS LAST, penalty) = 1 AND rmse IS NOT NULL AS best FROM curve"""
+
+PENALTY_CURVE_VALIDATION = f"""{CURVE},
+{_features('fval', 'validation')},
+v AS (
+  SELECT penalty, sqrt(avg(power(rating - pred, 2))) AS rmse, count(pred) AS n_scored,
+         count(*) FILTER (WHERE pred IS NULL) AS n_missing
+  FROM ({_SWEEP_SCORES.replace('ftest', 'fval')}) GROUP BY penalty
+)
+SELECT c.penalty, c.rmse AS test_rmse, v.rmse AS validation_rmse, v.n_scored, v.n_missing
+FROM curve c JOIN v ON c.penalty = v.penalty"""
+
+EFFECT_STABILITY = f"""WITH {OUTER},
+dated AS (SELECT item_id, rating, rated_at FROM development WHERE rated_at IS NOT NULL),
+halves AS (SELECT *, rated_at <= (SELECT quantile_disc(rated_at, 0.5) FROM dated) AS early FROM dated),
+above AS (SELECT *, rating - avg(rating) OVER (PARTITION BY early) AS r FROM halves),
+items AS (
+  SELECT item_id, count(*) FILTER (WHERE early) AS n_early, count(*) FILTER (WHERE NOT early) AS n_late,
+         sum(r) FILTER (WHERE early) AS s_early, sum(r) FILTER (WHERE NOT early) AS s_late
+  FROM above GROUP BY item_id
+),
+effects AS (
+  SELECT item_id, n_early, n_late, s_early / nullif(n_early, 0) AS e, s_late / nullif(n_late, 0) AS l,
+         s_early / (n_early + 4.75) AS es, s_late / (n_late + 4.75) AS ls FROM items
+)
+SELECT *, abs(e - l) AS gap, abs(es - ls) AS shrunk_gap, abs(es - ls) < abs(e - l) AS stabilized FROM effects"""
+
 # Catalog movies rated in development, with the part of their score that all users share.
 _CATALOG_SCORES = f"""cat AS (
   SELECT m.item_id, i.n, (SELECT mu FROM e_mu) + i.b + g.b + y.b AS shared
@@ -604,6 +677,10 @@ SELECT method, count(*) AS n_users, avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END
 FROM users GROUP BY method"""
 
 QUERIES: dict[str, str] = {
+    "backtest_by_year": BACKTEST_BY_YEAR,
+    "cross_validate_penalty": CROSS_VALIDATE_PENALTY,
+    "penalty_curve_validation": PENALTY_CURVE_VALIDATION,
+    "effect_stability": EFFECT_STABILITY,
     "load_new_rating_files": LOAD_NEW_RATING_FILES,
     "similar_movies": SIMILAR_MOVIES,
     "recommend_movies": RECOMMEND_MOVIES,

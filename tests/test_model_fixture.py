@@ -3,6 +3,8 @@ exact fractions (mean 3.2)."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,25 @@ def test_grid_equals_separate_fits(tables):
         assert curve[p] == pytest.approx(single, rel=1e-9)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26])
+def test_fits_of_some_rows_equal_separate_fits(spark, broadcast_bytes):
+    """Made-up ratings with repeats and nulls; each fit has its own rows and penalty."""
+    draw = random.Random(8)
+    movies = {i: (draw.choice(["A", "B", None]), draw.choice([1990, 1991])) for i in range(9)}
+    rows = [(item := draw.randrange(9), draw.randrange(12), *movies[item], draw.choice([1, 2, None]), draw.randint(1, 10) / 2, draw.randrange(4)) for _ in range(300)]
+    schema = "item_id long, user_id long, genres string, release_year int, rating_month int, rating double, part int"
+    df = spark.createDataFrame(rows + rows[:30], schema)
+    within = [F.col("part") < 1, F.col("part") < 3, F.col("part") != 2]
+    penalties = [4.75, 0.0, 2.0]
+    grid = fit_effect_grid(df, penalties, within=within, broadcast_bytes=broadcast_bytes)
+    for i, (rows_of, penalty) in enumerate(zip(within, penalties)):
+        alone = fit_effects(df.where(rows_of), FACTORS, penalty)
+        assert grid.means[i] == pytest.approx(alone.mean)
+        for together, single in zip(grid.tables, alone.tables):
+            got = {r["_k"]: r[f"e{i}"] for r in together.df.collect() if r[f"e{i}"] is not None}
+            assert got == pytest.approx(effects(alone, single.factor.name))
+
+
 def test_ladder_first_steps(tables):
     train, test = tables
     rows = {r["step"]: r for r in ladder(fit_effects(train, FACTORS, 0.0), test).collect()}

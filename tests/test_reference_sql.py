@@ -5,10 +5,10 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from halfstar.plans import feed, ingest, modeling, profiling, ratings_log, recommendations, reference_sql, streams
+from halfstar.plans import experiments, feed, ingest, modeling, profiling, ratings_log, recommendations, reference_sql, streams
 from tests.compare import assert_same_rows
 
-MODULES = (modeling, profiling, ratings_log, ingest, feed, streams, recommendations)
+MODULES = (modeling, profiling, ratings_log, ingest, feed, streams, recommendations, experiments)
 TABLES = ("ratings", "movies", "movie_lines", "rating_lines", "rating_feed")
 
 
