@@ -138,7 +138,7 @@ def _last_links(member: DataFrame, sets: DataFrame) -> DataFrame:
     """All links between members of one bucket that are in different classes.
 
     Small buckets give their pairs. The members of larger ones are dealt into blocks, and
-    every two blocks are compared at once, so that no task holds more than two blocks and
+    two blocks are compared at once, so that no task holds more than two blocks and
     no pair is written unless it is a link.
     """
     small = member.where(F.col("n") <= SMALL_BUCKET)
@@ -146,9 +146,21 @@ def _last_links(member: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = small.join(other, "bucket").where("class < b_class").select(F.col("node").alias("a"), "b").distinct()
     links = _measured(written(pairs, "pairs"), sets).where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
-    blocks = F.ceil(F.col("n") / BLOCK)
-    large = member.where(F.col("n") > SMALL_BUCKET).withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-    large = large.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    # Members of the largest class need no comparison with each other. So only the others,
+    # mostly few, go to every block; the largest class meets the others' blocks alone.
+    large = member.where(F.col("n") > SMALL_BUCKET)
+    main = large.groupBy("bucket", "class").agg(F.count("*").alias("of_class")).groupBy("bucket").agg(
+        F.max_by("class", "of_class").alias("main"), F.max("of_class").alias("n_main")
+    )
+    others, mains = F.ceil((F.col("n") - F.col("n_main")) / BLOCK), F.ceil(F.col("n_main") / BLOCK)
+    spread, in_main = F.xxhash64("node"), F.col("class") == F.col("main")
+    large = large.join(main, "bucket").select(
+        "bucket",
+        "node",
+        "class",
+        F.when(in_main, others + F.pmod(spread, mains)).otherwise(F.pmod(spread, others)).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), others - 1 + F.when(in_main, 0).otherwise(mains))).alias("with"),
+    )
     large = large.join(sets.withColumnRenamed("id", "node"), "node").select(
         "bucket", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "node", "class", "shingles"
     )
