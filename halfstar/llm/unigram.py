@@ -170,6 +170,8 @@ class UnigramModel:
         start, end, piece, score, reach = start[order], end[order], piece[order], score[order], (end - origin)[order]
         best = np.zeros(size + 1, np.float32)
         chosen = np.zeros(size + 1, np.int64)
+        is_cut = np.zeros(size + 1, bool)
+        is_cut[cuts] = True
         steps = np.flatnonzero(np.diff(reach, prepend=-1))
         for low, high in zip(steps, [*steps[1:], len(reach)]):
             total = best[start[low:high]] + score[low:high]
@@ -182,7 +184,7 @@ class UnigramModel:
             chosen[stops] = low + first
             # A cut starts afresh, which keeps the sums of one stretch exact.
             best[stops] = top
-            best[stops[np.isin(stops, cuts, assume_unique=True)]] = 0
+            best[stops[is_cut[stops]]] = 0
         keep = np.zeros(size + 1, bool)
         at = cuts[cuts > 0]
         while len(at):
@@ -264,7 +266,7 @@ def encode_documents(docs: DataFrame, pieces: list[Piece], text_col: str = "text
         T.StructField("n_tokens", T.IntegerType()),
         T.StructField("round_trip", T.BooleanType()),
     ]
-    return add_columns(docs, text_col, fields, make, slice_bytes=1 << 20)
+    return add_columns(docs, text_col, fields, make, slice_bytes=1 << 18)
 
 
 def default_pieces() -> list[Piece]:
