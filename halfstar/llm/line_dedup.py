@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import slices, texts_of
@@ -299,6 +299,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return copies.unionByName(similar).distinct()
 
 
+def _without_lines(text: str, removed: str) -> Column:
+    """The text without the lines whose numbers ``removed`` lists, put together from the
+    stretches between them."""
+    after = F.sort_array(removed)
+
+    def kept(lines: Column) -> Column:
+        starts, ends = F.concat(F.array(F.lit(-1)), after), F.concat(after, F.array(F.size(lines)))
+        own = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 2, end - start - 1))
+        return F.array_join(F.flatten(own), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), kept)[0]
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, and with ``removed_lines``, their
     number. Other columns stay as they are; one with that name is replaced. A text that
@@ -309,8 +322,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     removed = F.broadcast(removed) if size <= BROADCAST_ROWS else removed
     rows = docs.drop("removed_lines")
     joined = rows.join(removed.withColumnRenamed("doc", "_doc"), rows[id_col].cast("long") == F.col("_doc"), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(_without_lines(text_col, "_removed"))
     return joined.select(
         *[text.alias(c) if c == text_col else rows[f"`{c}`"] for c in rows.columns],
         F.coalesce(F.size("_removed"), F.lit(0)).alias("removed_lines"),
