@@ -42,9 +42,9 @@ TAGS = {
     "table": "table tbody thead tr td th",
     "head": "head",
 }
-#: Pages whose texts fill the training layouts.
+#: Pages whose texts fill the training layouts; fewer are read where they have more
+#: characters than this on average.
 TRAINING_PAGES = 400
-#: Characters of a page that are read for training.
 TRAINING_CHARS = 50_000
 
 _PURPOSE_BIT = {w: 1 << i for i, words in enumerate(PURPOSES.values()) for w in words.split()}
@@ -171,14 +171,15 @@ def extract(model: BoostedTrees, reader: Reader, pages: list[str]) -> list[str]:
 
 
 def training_texts(pages: DataFrame, html_col: str = "html") -> list[list[str]]:
-    """The paragraphs of about TRAINING_PAGES different pages, chosen by hash, from the first
-    TRAINING_CHARS characters of each. Copies of a page count once."""
+    """The paragraphs of about TRAINING_PAGES different pages, chosen by hash, or of as many
+    as have TRAINING_CHARS characters each. Copies of a page count once."""
     rows = pages.select(html_col).where(F.length(html_col) > 0)
     key = F.xxhash64(html_col)
-    different = rows.agg(F.approx_count_distinct(key)).first()[0]
+    different, chars = rows.agg(F.approx_count_distinct(key), F.avg(F.length(html_col))).first()
+    wanted = TRAINING_PAGES * min(1.0, TRAINING_CHARS / (chars or 1))
     place = F.pmod(key, F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = rows.where(place < TRAINING_PAGES / max(different, 1))
-    sample = sorted(chosen.select(F.substring(html_col, 1, TRAINING_CHARS)).distinct().collect())
+    chosen = rows.where(place < wanted / max(different, 1))
+    sample = sorted(chosen.distinct().collect())
     texts = [[t for t in Tree(r[0]).text if len(t) > 40] for r in sample]
     return [t for t in texts if t]
 

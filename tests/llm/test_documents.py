@@ -125,3 +125,13 @@ def test_whole_licence_texts_and_headers(spark):
     rows = licenses.file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
     wrong = [r for r in rows if r.license != (None if r.path.startswith("prose") else r.path.split("/")[0])]
     assert len(rows) == len(files) and not wrong
+
+
+def test_toxicity_learns_from_long_texts(spark):
+    """All labelled texts are made up and longer than the average that the sample allows for."""
+    filler = "the report covers the weather of the past week and the plans for the next one "
+    rows = [(i, filler * 190 + ("you stupid worthless idiot " if i % 2 else "you kind helpful neighbour ") * 60, "en") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_documents(docs, toxicity.fit(docs, labels)).collect()}
+    assert min(scores[i] for i in range(1, 120, 2)) > max(scores[i] for i in range(0, 120, 2))
