@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from halfstar.llm import word_hashes
+
 #: Text bytes that one step of a task works on at a time, which bounds its memory.
 SLICE_BYTES = 2 << 20
 
@@ -31,6 +33,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
 def release_memory() -> None:
     """Give freed memory back to the system. Spark keeps a task's Python process for later
     tasks, and an idle process should not hold what its largest batch once took."""
+    word_hashes.forget_powers()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:

@@ -27,6 +27,11 @@ def powers(base: int, size: int) -> np.ndarray:
     return known[:size]
 
 
+def forget_powers() -> None:
+    """Free the powers, which are as many as the longest text so far has bytes."""
+    _powers.clear()
+
+
 def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash of every word in order, the number of its line and the number of its text.
     Lines are numbered through all texts. Words are told apart by ASCII white space; case
