@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources import tables
-from halfstar.sources.storage import path_exists, workspace
-from halfstar.sources.versions import newest_batch
+from halfstar.sources.storage import workspace
+from halfstar.sources.versions import complete_versions, newest_batch
 from halfstar.streaming.aggregates import hourly_feed_stream, item_stats_stream, watermarked_feed_stream
 from halfstar.streaming.feed_ingest import accepted_rows, ingest_feed_stream, quarantined_rows
 from halfstar.streaming.scoring import monitor_stream, scoring_stream
@@ -71,7 +71,7 @@ def final_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from halfstar.plans.modeling import fit_final_model, load_model_rows
 
     path = workspace(spark, data_dir, "final_model")
-    if not path_exists(spark, path):
+    if not complete_versions(spark, path):
         fit_final_model(spark, data_dir)
     return load_model_rows(spark, path)
 

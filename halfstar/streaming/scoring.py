@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.columns import clamp, epoch_month, release_year
-from halfstar.operators.effects import FACTORS
+from halfstar.operators.effects import BROADCAST_BYTES, FACTORS
 from halfstar.sources.feed import utc_day
 from halfstar.streaming.feed_ingest import ACCEPTED, INGEST_STRUCT
 from halfstar.streaming.aggregates import batch_folder
@@ -25,6 +25,9 @@ SCORED_STRUCT = T.StructType(
     ]
 )
 
+# Upper estimate of a broadcast effect's size.
+EFFECT_BYTES = 128
+
 # Type of each factor's level, to turn a saved level text back into a join key.
 LEVEL_TYPES = {"item": "bigint", "user": "bigint", "genres": "string", "year": "int", "month": "int"}
 
@@ -34,7 +37,9 @@ def score_messages(messages: DataFrame, movies: DataFrame, model_rows: DataFrame
     rated_at), taking genres and release year from the catalog. Returns the
     joined rows and the sum of the effects (null when a level is absent from the
     model). Works on a stream or a table: the catalog and model are static tables
-    joined to each row."""
+    joined to each row. Each factor's effects are broadcast if they are few, however many
+    users there are, so that no month or year gathers its messages in one task."""
+    levels = {r["factor"]: r["count"] for r in model_rows.groupBy("factor").count().collect()}
     scored = messages.join(movies.select("item_id", "genres", "title"), "item_id", "left")
     scored = scored.withColumn("release_year", release_year("title")).withColumn("rating_month", epoch_month("rated_at"))
     pred = None
@@ -42,6 +47,8 @@ def score_messages(messages: DataFrame, movies: DataFrame, model_rows: DataFrame
         table = model_rows.where(F.col("factor") == factor.name).select(
             F.col("level").cast(LEVEL_TYPES[factor.name]).alias("_k"), F.col("effect").alias(f"_e_{factor.name}")
         )
+        if levels.get(factor.name, 0) * EFFECT_BYTES <= BROADCAST_BYTES:
+            table = F.broadcast(table)
         scored = scored.join(table, scored[factor.column].eqNullSafe(table["_k"]), "left").drop("_k")
         term = F.col(f"_e_{factor.name}")
         pred = term if pred is None else pred + term
