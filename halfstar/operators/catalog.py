@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import epoch_month, release_year, split_tokens
@@ -12,24 +12,54 @@ from halfstar.functions.columns import epoch_month, release_year, split_tokens
 BROADCAST_CATALOG_ROWS = 2_000_000
 
 
-def enrich(ratings: DataFrame, movies: DataFrame, broadcast_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
-    """Left-join ratings to the catalog on ``item_id``: every rating kept once,
-    null title and genres for movies missing from the catalog.
+def _with_catalog(ratings: DataFrame, side: DataFrame, keys: list[str], broadcast_rows: int) -> DataFrame:
+    """Left-join ratings to a catalog table.
 
-    The catalog has one row per movie and does not grow with the ratings, so it
-    is counted and broadcast when it has at most ``broadcast_rows`` rows; the
-    ratings are then never shuffled for this join. A larger catalog is joined by
-    a shuffle on ``item_id``, where adaptive execution splits the partition of a
-    movie holding a large share of the ratings.
+    The catalog does not grow with the ratings, so it is counted and broadcast when it has
+    at most ``broadcast_rows`` rows; the ratings are then never shuffled for this join. A
+    larger catalog is joined by a shuffle on the keys, where adaptive execution splits the
+    partition of a movie holding a large share of the ratings.
     """
-    side = movies.select("item_id", "title", "genres")
     if side.count() <= broadcast_rows:
         side = F.broadcast(side)
-    return ratings.join(side, "item_id", "left").select(
+    return ratings.join(side, keys, "left")
+
+
+def enrich(ratings: DataFrame, movies: DataFrame, broadcast_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
+    """Left-join ratings to the catalog on ``item_id``: every rating kept once,
+    null title and genres for movies missing from the catalog."""
+    side = movies.select("item_id", "title", "genres")
+    return _with_catalog(ratings, side, ["item_id"], broadcast_rows).select(
         "user_id", "item_id", "rating", "rated_at", "title", "genres"
     )
 
 
+def entry_key() -> Column:
+    """Number that tells the catalog entries of one movie apart, should it have several."""
+    return F.xxhash64("title", "genres")
+
+
+def with_entry(ratings: DataFrame, movies: DataFrame, broadcast_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
+    """The rows of ``enrich`` with ``entry``, the key of the catalog entry, in place of its
+    texts; ``with_texts`` puts these back. Null for movies missing from the catalog."""
+    side = movies.select("item_id", entry_key().alias("entry"))
+    return _with_catalog(ratings, side, ["item_id"], broadcast_rows).select(
+        "user_id", "item_id", "rating", "rated_at", "entry"
+    )
+
+
+def catalog_entries(titled: DataFrame) -> DataFrame:
+    """The distinct catalog entries of ``titled`` (a catalog, or ratings joined to one) by
+    ``item_id`` and ``entry``, each with its release year."""
+    entries = titled.select("item_id", "title", "genres").distinct()
+    return entries.withColumn("entry", entry_key()).withColumn("release_year", release_year("title"))
+
+
+def with_texts(ratings: DataFrame, entries: DataFrame, broadcast_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
+    """Ratings with the title, genres and release year of their catalog entry."""
+    return _with_catalog(ratings, entries, ["item_id", "entry"], broadcast_rows)
+
+
 def with_features(df: DataFrame) -> DataFrame:
     """Add ``release_year`` (from the title) and ``rating_month`` (UTC, from ``rated_at``)."""
     return df.withColumn("release_year", release_year("title")).withColumn(

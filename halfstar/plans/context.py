@@ -5,7 +5,8 @@ joined ratings, with uncovered held-out rows given back to development. ``train`
 and ``test`` come from the inner holdout H(0.2, 2) of development, with uncovered
 test rows dropped. A job that reads a split again and again writes it once, as
 Parquet, so that each step reads only the columns it needs; a job that reads it
-once writes nothing.
+once writes nothing. Written splits hold numbers only: titles and genres stay in
+a table of catalog entries, and are joined to the rows that a step reads.
 """
 
 from __future__ import annotations
@@ -15,15 +16,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.catalog import enrich, with_features
+from halfstar.functions.columns import epoch_month
+from halfstar.operators.catalog import catalog_entries, enrich, entry_key, with_entry, with_texts
 from halfstar.operators.effects import FACTORS, EffectModel, FitStats, SweepModel, fit_effect_grid, fit_effects, fit_stats
 from halfstar.operators.evaluate import PENALTY_GRID, best_penalty, sweep_curve
 from halfstar.operators.split import coverage_flags, holdout_flags, row_hash
 from halfstar.sources import tables
-from halfstar.sources.storage import cached, checkpointed, written
+from halfstar.sources.storage import checkpointed, written
 from halfstar.sources.versions import append_version, read_version
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
+ENTRY_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "entry"]
 OUTER = (0.1, 1)
 INNER = (0.2, 2)
 FINAL_PENALTY = 4.75
@@ -38,35 +41,28 @@ def split_outer(joined: DataFrame, fraction: float = OUTER[0], seed: int = OUTER
     return label_outer(holdout_flags(joined.select(*RATING_COLUMNS), fraction, seed))
 
 
+def _without_flags(flagged: DataFrame) -> list[str]:
+    return [c for c in flagged.columns if c not in ("stratum", "held")]
+
+
 def label_outer(flagged: DataFrame) -> DataFrame:
+    columns = _without_flags(flagged)
     kept = flagged.where(~F.col("held"))
     held = coverage_flags(flagged.where(F.col("held")), kept)
     covered = F.col("item_id_known") & F.col("user_id_known")
-    return kept.select(*RATING_COLUMNS, F.lit("development").alias("split")).unionByName(
-        held.select(
-            *RATING_COLUMNS,
-            F.when(covered, F.lit("validation")).otherwise(F.lit("development")).alias("split"),
-        )
+    return kept.select(*columns, F.lit("development").alias("split")).unionByName(
+        held.select(*columns, F.when(covered, F.lit("validation")).otherwise(F.lit("development")).alias("split"))
     )
 
 
-def labelled_split(rows: DataFrame, fraction: float, seed: int, label, path: str | None = None) -> DataFrame:
-    """Flag ``rows`` with the holdout H(fraction, seed), label them with ``label``
-    and write the result once: appended as a new version of the snapshot at
-    ``path`` (partitioned by split) when given, else as a table of its own.
+def labelled_split(rows: DataFrame, fraction: float, seed: int, label) -> DataFrame:
+    """Flag ``rows`` with the holdout H(fraction, seed) and label them with ``label``.
 
-    The rows are read several times (counts, boundary, kept keys, labels), so
-    they are hashed once into a cached frame that is released after the write.
+    The rows are read several times (counts, boundary, kept keys, labels), so they are
+    hashed once and written with their hash. ``rows`` should hold no texts.
     """
-    keyed = cached(rows.withColumn("_h", row_hash(seed)))
-    try:
-        labelled = label(holdout_flags(keyed, fraction, seed))
-        if path is None:
-            return written(labelled, "split")
-        version = append_version(labelled, path, ("split",))
-        return read_version(rows.sparkSession, path, version).select(*RATING_COLUMNS, "split")
-    finally:
-        keyed.unpersist()
+    hashed = written(rows.withColumn("_h", row_hash(seed)), "hashed-ratings")
+    return label(holdout_flags(hashed, fraction, seed))
 
 
 def uncovered_rows(joined: DataFrame, fraction: float = OUTER[0], seed: int = OUTER[1]) -> DataFrame:
@@ -89,11 +85,12 @@ def split_inner(development: DataFrame, fraction: float = INNER[0], seed: int =
 
 
 def label_inner(flagged: DataFrame) -> DataFrame:
+    columns = _without_flags(flagged)
     train = flagged.where(~F.col("held"))
     held = coverage_flags(flagged.where(F.col("held")), train)
     test = held.where(F.col("item_id_known") & F.col("user_id_known"))
-    return train.select(*RATING_COLUMNS, F.lit("train").alias("split")).unionByName(
-        test.select(*RATING_COLUMNS, F.lit("test").alias("split"))
+    return train.select(*columns, F.lit("train").alias("split")).unionByName(
+        test.select(*columns, F.lit("test").alias("split"))
     )
 
 
@@ -122,17 +119,52 @@ class Analysis:
     def joined(self) -> DataFrame:
         return enrich(self.ratings, self.movies)
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The catalog entries that ratings are joined to, written once."""
+        return written(catalog_entries(self.movies if self._outer is None else self._outer), "catalog-entries")
+
+    def _titled(self, rows: DataFrame, *more: str) -> DataFrame:
+        return with_texts(rows, self.entries).select(*RATING_COLUMNS, *more)
+
+    def _features(self, rows: DataFrame) -> DataFrame:
+        month = epoch_month("rated_at").alias("rating_month")
+        return with_texts(rows, self.entries).select(*RATING_COLUMNS, "release_year", month)
+
+    @cached_property
+    def outer_ratings(self) -> DataFrame:
+        """All ratings with the key of their catalog entry and their split 'development' or
+        'validation', written once."""
+        if self._outer is not None or self._snapshot is not None:
+            return self.outer.withColumn("entry", entry_key()).select(*ENTRY_COLUMNS, "split")
+        return written(self._outer_plan, "split")
+
+    @property
+    def _outer_plan(self) -> DataFrame:
+        return labelled_split(with_entry(self.ratings, self.movies), *OUTER, label_outer)
+
     @cached_property
     def outer(self) -> DataFrame:
-        """Joined ratings with split 'development' or 'validation', written once:
-        to the snapshot folder when one is given."""
+        """The same rows with titles and genres. When a snapshot folder is given, they are
+        appended to it as a new version and read from there."""
         if self._outer is not None:
             return self._outer
-        return labelled_split(self.joined.select(*RATING_COLUMNS), *OUTER, label_outer, self._snapshot)
+        if self._snapshot is None:
+            return self._titled(self.outer_ratings, "split")
+        version = append_version(self._titled(self._outer_plan, "split"), self._snapshot, ("split",))
+        return read_version(self.spark, self._snapshot, version).select(*RATING_COLUMNS, "split")
+
+    def _outer_part(self, split: str) -> DataFrame:
+        return self.outer_ratings.where(F.col("split") == split).select(*ENTRY_COLUMNS)
+
+    @cached_property
+    def development_ratings(self) -> DataFrame:
+        """Development without titles and genres, for steps that need only numbers."""
+        return self._outer_part("development")
 
     @cached_property
     def development(self) -> DataFrame:
-        return self.outer.where(F.col("split") == "development").select(*RATING_COLUMNS)
+        return self._titled(self.development_ratings)
 
     @cached_property
     def development_plan(self) -> DataFrame:
@@ -140,29 +172,35 @@ class Analysis:
         return split_outer(self.joined).where(F.col("split") == "development").select(*RATING_COLUMNS)
 
     @cached_property
-    def validation(self) -> DataFrame:
-        return self.outer.where(F.col("split") == "validation").select(*RATING_COLUMNS)
+    def validation_ratings(self) -> DataFrame:
+        """Validation without titles and genres."""
+        return self._outer_part("validation")
+
+    @cached_property
+    def inner_ratings(self) -> DataFrame:
+        """Development ratings with split 'train' or 'test', written once."""
+        return written(labelled_split(self.development_ratings, *INNER, label_inner), "split")
 
     @cached_property
     def inner(self) -> DataFrame:
-        """Development rows with split 'train' or 'test', written once."""
-        return labelled_split(self.development.select(*RATING_COLUMNS), *INNER, label_inner)
+        """The same rows with titles and genres."""
+        return self._titled(self.inner_ratings, "split")
 
     @cached_property
     def train(self) -> DataFrame:
-        return with_features(self.inner.where(F.col("split") == "train").select(*RATING_COLUMNS))
+        return self._features(self.inner_ratings.where(F.col("split") == "train"))
 
     @cached_property
     def test(self) -> DataFrame:
-        return with_features(self.inner.where(F.col("split") == "test").select(*RATING_COLUMNS))
+        return self._features(self.inner_ratings.where(F.col("split") == "test"))
 
     @cached_property
     def development_features(self) -> DataFrame:
-        return with_features(self.development)
+        return self._features(self.development_ratings)
 
     @cached_property
     def validation_features(self) -> DataFrame:
-        return with_features(self.validation)
+        return self._features(self.validation_ratings)
 
     @cached_property
     def train_stats(self) -> FitStats:

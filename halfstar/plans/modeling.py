@@ -66,7 +66,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users, movies and mean rating of the four data sets."""
     a = Analysis(spark, data_dir)
-    both = a.outer.unionByName(a.inner)
+    both = a.outer_ratings.unionByName(a.inner_ratings)
     return both.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("user_id").alias("n_users"),
@@ -329,7 +329,7 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_movies_by_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies with the largest shrunken development movie effect, ties kept."""
     a = Analysis(spark, data_dir)
-    model = fit_effects(a.development, (ITEM,), FINAL_PENALTY)
+    model = fit_effects(a.development_ratings, (ITEM,), FINAL_PENALTY)
     effects = model.tables[0].df.select(F.col("_k").alias("item_id"), "effect", "n")
     top = top_with_ties(effects, "effect", 10)
     titles = a.movies.select("item_id", "title")

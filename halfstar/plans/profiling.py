@@ -86,7 +86,7 @@ def table_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles, mean, maximum and missing count of development's numeric columns."""
-    return summary(Analysis(spark, data_dir).development)
+    return summary(Analysis(spark, data_dir).development_ratings)
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +135,14 @@ def explore_development(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct (movies, users), top_titles, genres (ratings per genre name) and
     histogram (ratings per bin centre).
     """
-    dev = Analysis(spark, data_dir).development
+    a = Analysis(spark, data_dir)
+    dev, ratings = a.development, a.development_ratings
     parts = [
         structure(dev).select(
             F.lit("structure").alias("section"), "column_name", F.lit("n_rows").alias("metric"),
             F.col("n_rows").cast("double").alias("value"), F.col("data_type").alias("detail"),
         ),
-        summary(dev).select(
+        summary(ratings).select(
             F.lit("summary").alias("section"), "column_name",
             F.explode(F.map_from_arrays(
                 F.array(*[F.lit(m) for m in ("min", "q1", "median", "mean", "q3", "max", "n_missing")]),
@@ -149,7 +150,7 @@ def explore_development(spark: SparkSession, data_dir: str) -> DataFrame:
             )).alias("metric", "value"),
             F.lit(None).cast("string").alias("detail"),
         ),
-        dev.agg(distinct_with_null("item_id").alias("i"), distinct_with_null("user_id").alias("u")).select(
+        ratings.agg(distinct_with_null("item_id").alias("i"), distinct_with_null("user_id").alias("u")).select(
             F.lit("distinct").alias("section"), F.lit(None).cast("string").alias("column_name"),
             F.explode(F.map_from_arrays(F.array(F.lit("n_items"), F.lit("n_users")),
                                         F.array(F.col("i").cast("double"), F.col("u").cast("double")))).alias("metric", "value"),
@@ -163,7 +164,7 @@ def explore_development(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit("genres").alias("section"), F.col("genre").alias("column_name"), F.lit("n").alias("metric"),
             F.col("n").cast("double").alias("value"), F.col("position").cast("string").alias("detail"),
         ),
-        histogram(dev).select(
+        histogram(ratings).select(
             F.lit("histogram").alias("section"), F.col("bin_center").cast("string").alias("column_name"),
             F.lit("n").alias("metric"), F.col("n").cast("double").alias("value"), F.lit(None).cast("string").alias("detail"),
         ),

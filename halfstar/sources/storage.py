@@ -11,7 +11,6 @@ import hashlib
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -79,12 +78,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def cached(df: DataFrame) -> DataFrame:
-    """Keep a small, often reused result in memory and disk once first computed. Its
-    lineage stays, so a lost executor's blocks are recomputed rather than lost."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give row-heavy work at least one partition per core.
 

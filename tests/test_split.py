@@ -8,7 +8,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from halfstar.operators.split import holdout_flags
-from halfstar.plans.context import split_inner, split_outer
+from halfstar.operators.catalog import enrich
+from halfstar.plans.context import Analysis, split_inner, split_outer
 
 RATINGS = "user_id bigint, item_id bigint, rating double, rated_at bigint"
 
@@ -72,3 +73,22 @@ def test_inner_split_drops_uncovered_test_rows(spark):
     assert test.join(train.select("user_id").distinct(), "user_id", "left_anti").count() == 0
     assert test.join(train.select("item_id").distinct(), "item_id", "left_anti").count() == 0
     assert out.count() <= dev.count()
+
+
+def test_written_splits_hold_numbers_and_get_their_texts_back(spark):
+    """A made-up catalog in which one movie has two entries, one repeated entry and one
+    without texts; some ratings name an unknown movie or none."""
+    rows = [(u, i or None, float(1 + (u + i) % 10) / 2, 100 + u * 17 + i) for u in range(30) for i in range(7)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    titles = [(1, "A (1999)", "X"), (1, "B (2001)", None), (2, "C", "Y"), (2, "C", "Y"), (3, None, None), (4, "D (1980)", "X")]
+    movies = spark.createDataFrame(titles, "item_id bigint, title string, genres string")
+    a = Analysis(spark, ratings=ratings, movies=movies)
+    joined = enrich(ratings, movies)
+    assert rows_of(a.outer, joined.columns) == rows_of(joined, joined.columns)
+    assert rows_of(a.development_ratings, ["user_id", "item_id"]) == rows_of(a.development, ["user_id", "item_id"])
+    for table in (a.outer_ratings, a.inner_ratings):
+        assert table.columns == ["user_id", "item_id", "rating", "rated_at", "entry", "split"]
+    again = Analysis(spark, outer=a.outer)  # as from a saved snapshot
+    assert rows_of(again.development, joined.columns) == rows_of(a.development, joined.columns)
+    years = {(r.title, r.release_year) for r in a.train.unionByName(a.test).select("title", "release_year").collect()}
+    assert years == {("A (1999)", 1999), ("B (2001)", 2001), ("C", None), ("D (1980)", 1980), (None, None)}
