@@ -9,6 +9,7 @@ ends that both sides share, and the links are counted before Spark adds the coun
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.llm.batches import add_columns
+from halfstar.llm.batches import add_columns, release_memory
 from halfstar.llm.vocabulary import BYTE, BYTE_MODEL, PIECE_MODEL, read_model, read_pieces
 from halfstar.llm.word_ids import WordIds, byte_characters, library_tokenizer, words_of
 from halfstar.sources.storage import written
@@ -33,7 +34,9 @@ FREQUENT_SHARE = 1e-6
 #: A pair of ids as one number: the first id times this plus the second.
 _SECOND_IDS = 1 << 31
 #: Links a task counts before it hands its partial counts on.
-_FLUSH_AT = 4_000_000
+_FLUSH_AT = 1_000_000
+#: Words a process remembers for each tokenizer.
+_MOST_WORDS = 150_000
 
 
 def byte_level_tokens(model: bytes) -> tuple[WordIds, pa.BinaryArray]:
@@ -57,7 +60,7 @@ def byte_level_tokens(model: bytes) -> tuple[WordIds, pa.BinaryArray]:
             return [t.id for t in merges.tokenize(f" {word}".encode().decode("latin-1").translate(characters))]
         return tokenizer.encode(f" {word}", add_special_tokens=False).ids
 
-    return WordIds(encode), pa.array(surfaces, pa.binary())
+    return WordIds(encode, _MOST_WORDS), pa.array(surfaces, pa.binary())
 
 
 def piece_tokens(model: bytes) -> tuple[WordIds, pa.BinaryArray]:
@@ -68,7 +71,7 @@ def piece_tokens(model: bytes) -> tuple[WordIds, pa.BinaryArray]:
     mark = next(i for i, p in enumerate(pieces) if p.text == "▁")
     surfaces = [bytes([int(p.text[3:5], 16)]) if p.kind == BYTE else p.text.replace("▁", " ").encode() for p in pieces]
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return WordIds(lambda word: processor.encode(word) if word else [mark]), pa.array(surfaces, pa.binary())
+    return WordIds(lambda word: processor.encode(word) if word else [mark], _MOST_WORDS), pa.array(surfaces, pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -77,6 +80,14 @@ def _sides(first: bytes, second: bytes) -> list[tuple[WordIds, pa.BinaryArray]]:
     return [byte_level_tokens(first), piece_tokens(second)]
 
 
+def _forget_sides() -> None:
+    """Free both tokenizers and their words, for tasks that only count links."""
+    if _sides.cache_info().currsize:
+        _sides.cache_clear()
+        gc.collect()
+        release_memory()
+
+
 def _lists(ids: list[bytes]) -> pa.ListArray:
     sizes = np.array([len(x) // 4 for x in ids])
     values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -150,6 +161,7 @@ def _counted(links: DataFrame) -> DataFrame:
     added up by Spark."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_sides()
         waiting, size = [], 0
 
         def partial() -> pa.RecordBatch:
@@ -215,6 +227,7 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes, text_col: str
 
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text the sums over its frequent pairs, and a row for each other pair."""
+        _forget_sides()
         pair, n, best = known.value
         for batch in batches:
             if not batch.num_rows:

@@ -29,12 +29,12 @@ def words_of(text: str) -> list[str]:
 class WordIds(dict):
     """Maps a word to its ids as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, encode: Callable[[str], Iterable[int]], most: int = MOST_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
+        if len(self) >= self.most:
             self.clear()
         ids = self[word] = array("I", self.encode(word)).tobytes()
         return ids
