@@ -4,6 +4,7 @@ exact fractions (mean 3.2)."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +154,14 @@ def test_null_level_is_its_own_group(spark):
 def test_negative_penalty_rejected(tables):
     with pytest.raises(ValueError):
         fit_effects(tables[0], FACTORS, -1.0)
+
+
+def test_ratings_are_narrow_when_they_are_shuffled(tables):
+    """However many penalties are fit, no shuffled row carries an effect or a sum for each."""
+    train, test = tables
+    grid = fit_effect_grid(train, [i / 4 for i in range(41)], broadcast_bytes=0)
+    scored = grid.predictions(test.select("rating", *[f.column for f in FACTORS]))
+    ratings = [t for t in grid.tables if t.factor in (ITEM, USER)]
+    for df in (scored.select("rating"), *[t.df for t in ratings]):
+        plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        assert all(int(n) < 20 for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
