@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.effects import fit_effects
 from halfstar.operators.tuning import fit_penalties
+from halfstar.plans.context import Analysis
 
 SCHEMA = "item_id long, user_id long, genres string, release_year int, rating_month int, rating double, part int"
 
@@ -50,3 +51,18 @@ def test_errors_equal_separate_fits(spark, fits, scored):
     assert effects.keys() == {(r.factor, r.level) for r in alone}
     for r in alone:
         assert effects[r.factor, r.level] == (pytest.approx(r.effect, abs=1e-9), r.n)
+
+
+def test_final_models_fit_together_equal_separate_ones(spark):
+    """Made-up ratings of a small catalog."""
+    rows = [(u, i, float(1 + (u * 3 + i) % 10) / 2, 10**9 + u * 10**6 + i) for u in range(30) for i in range(8) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at long")
+    movies = spark.createDataFrame([(i, f"M ({1990 + i % 3})", f"g{i % 2}") for i in range(7)], "item_id long, title string, genres string")
+    a = Analysis(spark, ratings=ratings, movies=movies)
+    alone = {(r.factor, r.level): r for r in a.final_model(2.0).effect_rows().collect()}
+    a.fit_final_models(0.5, 2.0)
+    together = a.final_model(2.0).effect_rows().collect()
+    assert len(together) == len(alone)
+    for r in together:
+        same = alone[r.factor, r.level]
+        assert (r.effect, r.n) == (pytest.approx(same.effect, abs=1e-9), same.n)
