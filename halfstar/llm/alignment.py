@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.llm.batches import add_columns, release_memory
+from halfstar.llm.batches import add_columns, release_memory, slices
 from halfstar.llm.vocabulary import BYTE, BYTE_MODEL, PIECE_MODEL, read_model, read_pieces
 from halfstar.llm.word_ids import WordIds, byte_characters, library_tokenizer, words_of
 from halfstar.sources.storage import written
@@ -33,7 +33,7 @@ from halfstar.sources.tables import table_path
 FREQUENT_SHARE = 1e-6
 #: A pair of ids as one number: the first id times this plus the second.
 _SECOND_IDS = 1 << 31
-#: Links a task counts before it hands its partial counts on.
+#: Partial counts a task gathers before it adds them up and may hand them on.
 _FLUSH_AT = 1_000_000
 #: Words a process remembers for each tokenizer.
 _MOST_WORDS = 150_000
@@ -169,16 +169,17 @@ def _counted(links: DataFrame) -> DataFrame:
             return table.select(["pair", "n_sum"]).rename_columns(["pair", "n"]).combine_chunks().to_batches()[0]
 
         for batch in batches:
-            pairs = pc.list_flatten(batch.column("links"))
-            if len(pairs):
-                waiting.append(pa.table({"pair": pairs, "n": pa.repeat(pa.scalar(1, pa.int64()), len(pairs))}))
-                size += len(pairs)
-            if size >= _FLUSH_AT:
-                merged = partial()
-                waiting, size = [pa.Table.from_batches([merged])], merged.num_rows
-                if size >= _FLUSH_AT // 2:
-                    yield merged
-                    waiting, size = [], 0
+            for part in slices(batch, "links"):
+                found = pc.value_counts(pc.list_flatten(part.column("links")))
+                if len(found):
+                    waiting.append(pa.table({"pair": found.field("values"), "n": found.field("counts")}))
+                    size += len(found)
+                if size >= _FLUSH_AT:
+                    merged = partial()
+                    waiting, size = [pa.Table.from_batches([merged])], merged.num_rows
+                    if size >= _FLUSH_AT // 2:
+                        yield merged
+                        waiting, size = [], 0
         if waiting:
             yield partial()
 
@@ -229,18 +230,16 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes, text_col: str
         """Per text the sums over its frequent pairs, and a row for each other pair."""
         _forget_sides()
         pair, n, best = known.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            links = batch.column("links")
+        for part in (part for batch in batches for part in slices(batch, "links")):
+            links = part.column("links")
             own = pc.list_flatten(links).to_numpy()
             row = pc.list_parent_indices(links).to_numpy()
             at = np.minimum(np.searchsorted(pair, own), max(len(pair) - 1, 0))
             hit = pair[at] == own if len(pair) else np.zeros(len(own), bool)
-            at, keys = at[hit], batch.column("row_key").to_numpy()
-            sums = np.zeros(batch.num_rows, np.int64)
+            at, keys = at[hit], part.column("row_key").to_numpy()
+            sums = np.zeros(part.num_rows, np.int64)
             np.add.at(sums, row[hit], n[at])
-            n_best = np.bincount(row[hit], weights=best[at], minlength=batch.num_rows).astype(np.int64)
+            n_best = np.bincount(row[hit], weights=best[at], minlength=part.num_rows).astype(np.int64)
             rare, times = np.unique(np.column_stack([row[~hit], own[~hit]]), axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [

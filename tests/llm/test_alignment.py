@@ -6,10 +6,12 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from halfstar.llm import alignment
+from halfstar.llm.batches import slices
 from halfstar.llm.vocabulary import BYTE_MODEL, PIECE_MODEL, read_model
 from halfstar.llm.word_ids import byte_characters, library_tokenizer
 
@@ -78,3 +80,10 @@ def test_links_and_groups_equal_a_search_of_all_pairs(spark, monkeypatch, freque
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_documents(docs, read_model(BYTE_MODEL), read_model(PIECE_MODEL)).count() == 0
+
+
+def test_long_lists_of_links_are_worked_on_in_parts():
+    """A batch of many rows may hold far more links than a task should copy at a time."""
+    rows = pa.record_batch({"links": pa.array([[1] * 5, [], None, [2] * 5, [3] * 30, [4]], pa.list_(pa.int64()))})
+    assert [part.num_rows for part in slices(rows, "links", 80)] == [4, 1, 1]
+    assert pa.Table.from_batches(slices(rows, "links", 80)).column("links").to_pylist() == rows["links"].to_pylist()
