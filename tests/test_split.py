@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from halfstar.operators.split import holdout_flags
+from halfstar.operators import split
+from halfstar.operators.split import hash_start, holdout_flags
 from halfstar.operators.catalog import enrich
 from halfstar.plans.context import Analysis, split_inner, split_outer
 
@@ -48,6 +49,19 @@ def test_copies_straddling_the_quota(spark):
     assert flagged.count() == 40 and flagged.where("held").count() == 4
 
 
+def test_stored_starts_of_hashes_give_the_same_holdout(spark, monkeypatch):
+    """Made-up ratings, with many copies and few hashes, so that starts alone don't decide."""
+    monkeypatch.setattr(split, "BOUNDARY_ROWS", 3)
+    rows = [(u % 9, i % 4, float(1 + (u + i) % 10) / 2, None if u % 3 else i % 2) for u in range(40) for i in range(20)]
+    rows += [(u, i, float(1 + u % 10) / 2, u * i) for u in range(30) for i in range(10)]
+    df = spark.createDataFrame(rows, RATINGS)
+    stored = df.withColumn("_start", hash_start(5))
+    assert stored.schema["_start"].dataType.simpleString() == "int"
+    flagged = holdout_flags(stored, 0.2, 5)
+    assert flagged.columns == [*df.columns, "stratum", "held"]
+    assert rows_of(flagged, flagged.columns) == rows_of(holdout_flags(df, 0.2, 5), flagged.columns)
+
+
 def test_outer_split_keeps_every_row_and_covers_validation(spark):
     rows = [(u, i, float(1 + (u * 3 + i) % 10) / 2, 5000 + u * 31 + i) for u in range(25) for i in range(12) if (u + i) % 3]
     rows += [(100, 50, 4.0, 1), (101, 51, 2.0, 2), (101, 51, 2.0, 2)]
@@ -88,6 +102,7 @@ def test_written_splits_hold_numbers_and_get_their_texts_back(spark):
     assert rows_of(a.development_ratings, ["user_id", "item_id"]) == rows_of(a.development, ["user_id", "item_id"])
     for table in (a.outer_ratings, a.inner_ratings):
         assert table.columns == ["user_id", "item_id", "rating", "rated_at", "entry", "split"]
+    assert {r.entry for r in a.outer_ratings.where("item_id > 1").select("entry").distinct().collect()} == {0, None}
     again = Analysis(spark, outer=a.outer)  # as from a saved snapshot
     assert rows_of(again.development, joined.columns) == rows_of(a.development, joined.columns)
     years = {(r.title, r.release_year) for r in a.train.unionByName(a.test).select("title", "release_year").collect()}

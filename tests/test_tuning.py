@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.effects import fit_effects
 from halfstar.operators.tuning import fit_penalties
 from halfstar.plans.context import Analysis
+from halfstar.sources.storage import gathered
 
 SCHEMA = "item_id long, user_id long, genres string, release_year int, rating_month int, rating double, part int"
 
@@ -66,3 +67,11 @@ def test_final_models_fit_together_equal_separate_ones(spark):
     for r in together:
         same = alone[r.factor, r.level]
         assert (r.effect, r.n) == (pytest.approx(same.effect, abs=1e-9), same.n)
+
+
+def test_sums_per_level_are_left_once_per_core(spark):
+    """However many pieces the ratings lie in, they leave no more partial sums than cores."""
+    many = spark.range(1000).repartition(100)
+    few = gathered(many)
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert few.count() == 1000
