@@ -105,5 +105,8 @@ def test_written_splits_hold_numbers_and_get_their_texts_back(spark):
     assert {r.entry for r in a.outer_ratings.where("item_id > 1").select("entry").distinct().collect()} == {0, None}
     again = Analysis(spark, outer=a.outer)  # as from a saved snapshot
     assert rows_of(again.development, joined.columns) == rows_of(a.development, joined.columns)
+    for rows_read, table in ((again.outer_ratings, "/split-"), (a.development_plan, "/hashed-ratings-")):
+        assert any(table in f for f in rows_read.inputFiles())  # numbers, written once
+    assert rows_of(a.development_plan, joined.columns) == rows_of(a.development, joined.columns)
     years = {(r.title, r.release_year) for r in a.train.unionByName(a.test).select("title", "release_year").collect()}
     assert years == {("A (1999)", 1999), ("B (2001)", 2001), ("C", None), ("D (1980)", 1980), (None, None)}
