@@ -64,6 +64,9 @@ def test_final_models_fit_together_equal_separate_ones(spark):
     a.fit_final_models(0.5, 2.0)
     together = a.final_model(2.0).effect_rows().collect()
     assert len(together) == len(alone)
+    ladder = {(r.factor, r.level): r.effect for r in a.ladder_model.effect_rows().collect()}
+    train = {(r.factor, r.level): r.effect for r in fit_effects(a.train).effect_rows().collect()}
+    assert ladder == pytest.approx(train, abs=1e-9)
     for r in together:
         same = alone[r.factor, r.level]
         assert (r.effect, r.n) == (pytest.approx(same.effect, abs=1e-9), same.n)
