@@ -110,3 +110,18 @@ def test_written_splits_hold_numbers_and_get_their_texts_back(spark):
     assert rows_of(a.development_plan, joined.columns) == rows_of(a.development, joined.columns)
     years = {(r.title, r.release_year) for r in a.train.unionByName(a.test).select("title", "release_year").collect()}
     assert years == {("A (1999)", 1999), ("B (2001)", 2001), ("C", None), ("D (1980)", 1980), (None, None)}
+
+
+def test_splits_are_read_from_the_hashed_ratings(spark):
+    """Development and train are flagged as they are read: neither is written a second time."""
+    rows = [(u, i, float(1 + (u * i) % 10) / 2, 100 + u * 17 + i) for u in range(60) for i in range(12)]
+    ratings = spark.createDataFrame(rows + rows[:50], RATINGS)
+    movies = spark.createDataFrame([(i, f"M{i} (1999)", "X") for i in range(10)], "item_id bigint, title string, genres string")
+    a = Analysis(spark, ratings=ratings, movies=movies)
+    train = a.train_ratings
+    assert not any("/split-" in f for f in [*train.inputFiles(), *a.outer_ratings.inputFiles()])
+    whole = split_outer(enrich(ratings, movies))
+    assert rows_of(a.outer_ratings, ["user_id", "item_id", "rated_at", "split"]) == rows_of(whole, ["user_id", "item_id", "rated_at", "split"])
+    expected = split_inner(whole.where("split = 'development'")).where("split = 'train'")
+    assert rows_of(train, ratings.columns) == rows_of(expected, ratings.columns)
+    assert rows_of(a.inner.where("split = 'train'"), ratings.columns) == rows_of(train, ratings.columns)
