@@ -24,9 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.catalog import with_texts
 from halfstar.operators.effects import BROADCAST_BYTES, FACTORS, USER, EffectModel, EffectTable
 from halfstar.operators.ranking import ordered_position
-from halfstar.sources.storage import checkpointed, written
+from halfstar.operators.tuning import dealt_by_user
+from halfstar.sources.storage import checkpointed, gathered
 
 #: How far above the minimum the loss may be, as a share of it.
 TOLERANCE = 2e-4
@@ -87,76 +89,89 @@ class _Levels:
         return out
 
 
-def _per_user(rows: DataFrame, cells: DataFrame, months: DataFrame, n_cells: int, mean: float) -> DataFrame:
-    """One row per user: the cells and months of their ratings, how many and their sum
-    above the mean. Its arrays are bounded by the catalog times the months of a year."""
-    keys = [c for c in cells.columns if c not in ("cell", "n")]
+def _placed(rows: DataFrame, cells: DataFrame, n_cells: int) -> DataFrame:
+    """Each rating with its user, the number of its cell and its month."""
     same = None
-    for key in keys:
+    for key in [c for c in cells.columns if c != "cell"]:
         equal = rows[key].eqNullSafe(cells[key])
         same = equal if same is None else same & equal
-    placed = rows.join(F.broadcast(cells) if n_cells * 128 <= BROADCAST_BYTES else cells, same).select(
-        "user_id", "cell", "rating_month", "rating"
-    )
-    placed = placed.join(F.broadcast(months), placed["rating_month"].eqNullSafe(months["rating_month"]))
-    return (
-        placed.groupBy("user_id", "cell", "month")
-        .agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(F.col("rating") - mean).alias("total"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("cell", "month", "n", "total")).alias("ratings"))
-    )
-
-
-def _users(batches: Iterator[pa.RecordBatch], penalty: float) -> Iterator[tuple]:
-    """Per batch: its users, each rating's place among them, cell, month, count and total."""
-    for batch in batches:
-        if batch.num_rows:
-            lists = batch.column("ratings")
-            fields = pc.list_flatten(lists)
-            cell, month, n, total = (fields.field(i).to_numpy() for i in range(4))
-            at = pc.list_parent_indices(lists).to_numpy()
-            yield batch.column("user_id"), at, cell, month, n, total, np.bincount(at, n, batch.num_rows)
+    placed = rows.join(F.broadcast(cells) if n_cells * 128 <= BROADCAST_BYTES else cells, same)
+    return placed.select("user_id", F.col("cell").cast("int"), "rating_month", F.col("rating").cast("double"))
 
 
-def fit_joint_effects(rows: DataFrame, penalty: float, mean: float, tolerance: float = TOLERANCE) -> EffectModel:
+def _users(batches: Iterator[pa.RecordBatch], months: pa.Array) -> Iterator[tuple]:
+    """Per batch: its users, each rating's place among them, cell, place in ``months`` and
+    value, and how many ratings each user has."""
+    for batch in batches:
+        if batch.num_rows:
+            at = pc.list_parent_indices(batch.column("cell")).to_numpy()
+            cell, month, rating = (pc.list_flatten(batch.column(c)) for c in ("cell", "rating_month", "rating"))
+            month = pc.index_in(month, value_set=months).to_numpy()
+            count = np.bincount(at, minlength=batch.num_rows)
+            yield batch.column("user_id"), at, cell.to_numpy(), month, rating.to_numpy(), count
+
+
+def fit_joint_effects(
+    rows: DataFrame,
+    penalty: float,
+    mean: float | None = None,
+    tolerance: float = TOLERANCE,
+    entries: DataFrame | None = None,
+) -> EffectModel:
     """Fit the effects of movie, user, genres, release year and rating month together.
 
-    ``rows`` has the factors' columns and ``rating``; ``mean`` stays fixed and ``penalty``
-    must be positive. The loss is at most ``1 + tolerance`` times its minimum. Null is a
-    level of its own, and repeated rows count each time.
+    ``rows`` has the factors' columns and ``rating``; ``mean`` (of all ratings unless
+    given) stays fixed and ``penalty`` must be positive. The loss is at most
+    ``1 + tolerance`` times its minimum. Null is a level of its own, and repeated rows count
+    each time. With ``entries``, a table of catalog entries, ``rows`` need only name theirs by
+    ``item_id`` and ``entry``.
     """
     if penalty <= 0:
         raise ValueError("penalty must be positive")
     spark = rows.sparkSession
     side = ["item_id", "genres", "release_year"]
-    cells = ordered_position(rows.groupBy(*side).agg(F.count(F.lit(1)).alias("n")), [F.col(c) for c in side], "cell")
+    keys = side if entries is None else ["item_id", "entry"]
+    rating = F.col("rating").cast("double")
+    numbers = [F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares"), F.count(F.lit(1)).alias("n")]
+    cells = ordered_position(gathered(rows).groupBy(*keys).agg(*numbers), [F.col(c) for c in keys], "cell")
     cells = checkpointed(cells.withColumn("cell", F.col("cell") - 1))
-    entries = cells.sort("cell").toArrow()
-    seasons = rows.groupBy("rating_month").agg(F.count(F.lit(1)).alias("n")).sort("rating_month").toArrow()
-    n_cells = entries.num_rows
-    levels = _Levels([entries.drop_columns("cell"), seasons])
-    numbered = pa.table({"rating_month": seasons["rating_month"], "month": np.arange(len(seasons)) + n_cells})
-    users = written(_per_user(rows, cells.drop("n"), spark.createDataFrame(numbered), n_cells, mean), "user-ratings")
-
-    def summed(effects: np.ndarray | None) -> np.ndarray:
+    named = (cells if entries is None else with_texts(cells, entries)).sort("cell").toArrow()
+    n_cells = named.num_rows
+    n_rows, total, squares = (pc.sum(named[c]).as_py() or 0 for c in ("n", "total", "squares"))
+    if mean is None:
+        if not n_rows:
+            raise ValueError("the fit table has no ratings")
+        mean = total / n_rows
+    users = dealt_by_user(_placed(rows, cells.select(*keys, "cell"), n_cells), n_rows)
+    seasons = users.select(F.explode("rating_month").alias("rating_month")).groupBy("rating_month")
+    seasons = seasons.agg(F.count(F.lit(1)).alias("n")).sort("rating_month").toArrow()
+    levels = _Levels([named.select([*side, "n"]), seasons])
+    months = seasons["rating_month"].combine_chunks()
+
+    def summed(effects: np.ndarray | None) -> tuple[np.ndarray, float]:
         """For each cell and month, the sum over its ratings of what is left of the given
-        effects (of the ratings themselves when None) after each user's share is taken."""
+        effects (of the ratings themselves when None) after each user's share is taken; and
+        how much these shares take off the sum of squares."""
         shared = spark.sparkContext.broadcast(effects)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros(len(levels.counts))
-            for users, at, cell, month, n, total, count in _users(batches, penalty):
-                value = total if shared.value is None else n * (shared.value[cell] + shared.value[month])
-                value = value - n * (np.bincount(at, value, len(users)) / (count + penalty))[at]
-                out += np.bincount(cell, value, len(out)) + np.bincount(month, value, len(out))
+            out = np.zeros(len(levels.counts) + 1)
+            for users, at, cell, month, rating, count in _users(batches, months):
+                value = rating - mean if shared.value is None else shared.value[cell] + shared.value[n_cells + month]
+                of_user = np.bincount(at, value, len(users))
+                share = of_user / (count + penalty)
+                value = value - share[at]
+                np.add.at(out, cell, value)
+                out[n_cells:-1] += np.bincount(month, value, len(months))
+                out[-1] += of_user @ share
             found = np.flatnonzero(out)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(out[found])], names=["cell", "value"])
 
-        sums = users.mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        sums = gathered(users).mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
         shared.destroy()
-        result = np.zeros(len(levels.counts))
+        result = np.zeros(len(levels.counts) + 1)
         result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-        return result
+        return result[:-1], result[-1]
 
     # Without users the problem is as small as the catalog, so it is solved outright to point
     # each step the right way. Movies again follow from the rest: left in, they would let a
@@ -181,23 +196,21 @@ def fit_joint_effects(rows: DataFrame, penalty: float, mean: float, tolerance: f
         others = conjugate_gradients(apply, lacking, lambda r: r / diagonal, lambda _, r: r @ (r / diagonal) <= enough)
         return np.concatenate([(rest[:n_items] - normal(np.zeros(n_items), others)[:n_items]) / movies, others])
 
-    target = levels.gather(summed(None))
-    squares = rows.agg(F.sum((F.col("rating") - mean) ** 2)).first()[0] or 0.0
-    sizes = F.aggregate("ratings", F.lit(0.0), lambda s, r: s + r["n"])
-    totals = F.aggregate("ratings", F.lit(0.0), lambda s, r: s + r["total"])
-    start = squares - (users.agg(F.sum(totals * totals / (sizes + penalty))).first()[0] or 0.0)
+    left, taken = summed(None)
+    target = levels.gather(left)
+    start = squares - 2 * mean * total + n_rows * mean**2 - taken
 
     def close(x: np.ndarray, rest: np.ndarray) -> bool:
         loss, above = start - x @ (target + rest), rest @ rest / penalty
         return above <= tolerance * (loss - above)
 
-    x = conjugate_gradients(lambda p: levels.gather(summed(levels.spread(p))) + penalty * p, target, without_users, close)
+    x = conjugate_gradients(lambda p: levels.gather(summed(levels.spread(p))[0]) + penalty * p, target, without_users, close)
 
     effects = spark.sparkContext.broadcast(levels.spread(x))
 
     def user_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, at, cell, month, n, total, count in _users(batches, penalty):
-            left = np.bincount(at, total - n * (effects.value[cell] + effects.value[month]), len(users))
+        for users, at, cell, month, rating, count in _users(batches, months):
+            left = np.bincount(at, rating - mean - effects.value[cell] - effects.value[n_cells + month], len(users))
             columns = [users, pa.array(left / (count + penalty)), pa.array(count.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, names=["_k", "effect", "n"])
 

@@ -52,3 +52,17 @@ def test_loss_is_close_to_the_minimum(spark, penalty):
 def test_penalty_must_be_positive(spark):
     with pytest.raises(ValueError):
         fit_joint_effects(spark.createDataFrame(made_up_rows(), SCHEMA), 0.0, 3.0)
+
+
+def test_catalog_entries_give_the_same_fit(spark):
+    """Made-up ratings that name their catalog entry, one of them an unknown movie's."""
+    rows = [(u * i % 9, u, 0, 1 + (u + i) % 12, (1 + (u * u + i) % 10) / 2) for u in range(40) for i in range(6)]
+    ratings = spark.createDataFrame(rows, "item_id long, user_id long, entry long, rating_month int, rating double")
+    titles = [(i, 0, "A" if i % 2 else None, 1990 + i % 3) for i in range(8)]
+    entries = spark.createDataFrame(titles, "item_id long, entry long, genres string, release_year int")
+    short = fit_joint_effects(ratings, 2.0, entries=entries)
+    full = fit_joint_effects(ratings.join(entries, ["item_id", "entry"], "left"), 2.0)
+    assert short.mean == full.mean == pytest.approx(sum(r[4] for r in rows) / len(rows))
+    one, other = ({(r.factor, r.level): (r.effect, r.n) for r in m.effect_rows().collect()} for m in (short, full))
+    assert one.keys() == other.keys()
+    assert all(one[k] == pytest.approx(other[k], abs=1e-6) for k in one)
